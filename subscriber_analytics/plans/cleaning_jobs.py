@@ -78,14 +78,6 @@ def device_survivor(spark: SparkSession, base_dir: str) -> DataFrame:
     return survivorship.device_survivor(cleaning.device_fill_nulls(Extracts(spark, base_dir).device_raw))
 
 
-def crm_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Extracts(spark, base_dir).crm_clean
-
-
-def device_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Extracts(spark, base_dir).device_clean
-
-
 def customer_age(spark: SparkSession, base_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Age for every distinct clean birth year."""
     years = Extracts(spark, base_dir).crm_clean.select(F.col("YEAR_OF_BIRTH").alias("year_of_birth")).distinct()
@@ -109,10 +101,6 @@ def revenue_week_slice(spark: SparkSession, base_dir: str, week: int = FIRST_WEE
     return filters.revenue_week_slice(Extracts(spark, base_dir).revenue, week)
 
 
-def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Extracts(spark, base_dir).master
-
-
 def known_value_filter(spark: SparkSession, base_dir: str, column: str = "brand_name",
                        drop_zero_year: bool = False) -> DataFrame:
     return filters.known_value_filter(Extracts(spark, base_dir).master, column, drop_zero_year)

@@ -258,6 +258,50 @@ GROUP BY r.week_number ORDER BY r.week_number""",
 }
 
 
+FEED_CHECKED_CTE = """
+feed_json AS (
+    SELECT topic, "partition", "offset", "timestamp", value,
+           CASE WHEN json_valid(value) THEN value END AS j
+    FROM revenue_feed
+),
+feed_checked AS (
+    SELECT topic, "partition", "offset", "timestamp", value,
+        json_extract_string(j, '$.msisdn') AS msisdn,
+        TRY_CAST(json_extract_string(j, '$.week_number') AS INTEGER) AS week_number,
+        TRY_CAST(json_extract_string(j, '$.revenue_usd') AS DECIMAL(18,6)) AS revenue_usd,
+        CASE WHEN value IS NULL THEN 'null_value'
+             WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+             WHEN json_type(j, '$.week_number') IS NULL
+                  OR json_type(j, '$.week_number') NOT IN ('BIGINT', 'UBIGINT')
+                  OR TRY_CAST(json_extract_string(j, '$.week_number') AS INTEGER) IS NULL THEN 'bad_week'
+             WHEN json_type(j, '$.msisdn') IS NOT NULL AND json_type(j, '$.msisdn') NOT IN ('NULL', 'VARCHAR')
+                  THEN 'bad_msisdn'
+             WHEN json_type(j, '$.revenue_usd') IS NOT NULL AND json_type(j, '$.revenue_usd') <> 'NULL'
+                  AND (json_type(j, '$.revenue_usd') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                       OR TRY_CAST(json_extract_string(j, '$.revenue_usd') AS DECIMAL(18,6)) IS NULL)
+                  THEN 'bad_revenue'
+        END AS reason
+    FROM feed_json
+),
+feed_valid AS (
+    SELECT topic, "partition", "offset", "timestamp", msisdn, week_number, revenue_usd
+    FROM feed_checked WHERE reason IS NULL
+)"""
+
+FEED_SQL = {
+    "feed_decode": f"WITH {FEED_CHECKED_CTE}\nSELECT * FROM feed_valid",
+    "feed_quarantine": f"""WITH {FEED_CHECKED_CTE}
+SELECT topic, "partition", "offset", "timestamp", value, reason FROM feed_checked WHERE reason IS NOT NULL""",
+    "late_week_arrivals": f"""WITH {FEED_CHECKED_CTE}
+SELECT v.week_number, CAST(count(*) AS BIGINT) AS messages,
+    CAST(count(*) FILTER (WHERE EXISTS (
+        SELECT 1 FROM feed_valid o WHERE o.week_number > v.week_number AND o."timestamp" < v."timestamp"))
+        AS BIGINT) AS late_messages,
+    min(v."timestamp") AS first_published, max(v."timestamp") AS last_published
+FROM feed_valid v GROUP BY v.week_number ORDER BY v.week_number""",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """All reference statements, keyed by job name."""
-    return {**STEP_SQL, **REPORT_SQL}
+    return {**STEP_SQL, **REPORT_SQL, **FEED_SQL}

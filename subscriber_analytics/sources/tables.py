@@ -51,3 +51,26 @@ def read_revenue_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_feed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_parquet_table(spark, table_path(base_dir, "revenue_feed"), schemas.FEED)
+
+
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Write ``df`` as a Parquet table, optionally partitioned (e.g. by week)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite only the partitions present in ``df``; all others stay untouched.
+
+    Rerunning with the same rows gives the same table, so a failed or late
+    partition can simply be rebuilt.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table written by :func:`store_table`, in ``schema``'s column order."""
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
