@@ -162,17 +162,28 @@ def master_row_count(master: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate
 
-def approx_weekly_customers(master: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct subscribers per week with a known status."""
+def approx_distinct(column, lg_config_k: int) -> Column:
+    """Distinct-count estimate from a mergeable HyperLogLog sketch.
+
+    ``hll_sketch_agg`` keeps at most ``2 ** lg_config_k`` bytes per group,
+    merges map-side like any typed aggregate, and its relative standard
+    error is about ``1.04 / sqrt(2 ** lg_config_k)`` (0.4% at 16).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
+
+
+def approx_weekly_customers(master: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct subscribers per week with a known status."""
     return (master.where(known("system_status")).groupBy("week_number")
-            .agg(F.approx_count_distinct("msisdn", rsd).alias("approx_customers"))
+            .agg(approx_distinct(F.col("msisdn"), lg_config_k).alias("approx_customers"))
             .orderBy("week_number"))
 
 
-def approx_overall_customers(master: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_overall_customers(master: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct subscribers, and distinct ACTIVE subscribers, over all weeks."""
     return (master.where(known("system_status"))
-            .agg(F.approx_count_distinct("msisdn", rsd).alias("approx_total_customers"),
-                 F.approx_count_distinct(F.when(_active(), F.col("msisdn")), rsd)
+            .agg(approx_distinct(F.col("msisdn"), lg_config_k).alias("approx_total_customers"),
+                 approx_distinct(F.when(_active(), F.col("msisdn")), lg_config_k)
                  .alias("approx_active_customers")))
 
 

@@ -24,9 +24,9 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS)
     At most ``max_hot_keys`` keys can qualify.  The per-key counts combine
     map-side, so only one small row per key and partition is shuffled.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_rows") * F.lit(max_hot_keys) > total).select(key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("_rows") * F.lit(max_hot_keys) > total)).select(key)
 
 
 def left_join_unique(facts: DataFrame, dims: DataFrame, key: str,
