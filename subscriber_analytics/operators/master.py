@@ -14,20 +14,35 @@ from .. import schemas
 from .skew import DEFAULT_MAX_HOT_KEYS, left_join_unique
 
 
-def subscriber_dimensions(crm_clean: DataFrame, device_clean: DataFrame) -> DataFrame:
-    """One row per non-null msisdn with all CRM and device attributes (lower-case names)."""
-    crm = crm_clean.where(F.col("MSISDN").isNotNull()).select(
+def crm_dimension(crm_clean: DataFrame) -> DataFrame:
+    """CRM attributes per non-null msisdn, with the master table's lower-case names."""
+    return crm_clean.where(F.col("MSISDN").isNotNull()).select(
         F.col("MSISDN").alias("msisdn"), *[F.col(c.upper()).alias(c) for c in schemas.CRM_ATTRIBUTES])
-    device = device_clean.where(F.col("MSISDN").isNotNull()).select(
+
+
+def device_dimension(device_clean: DataFrame) -> DataFrame:
+    """Device attributes per non-null msisdn, with the master table's lower-case names."""
+    return device_clean.where(F.col("MSISDN").isNotNull()).select(
         F.col("MSISDN").alias("msisdn"), *[F.col(c.upper()).alias(c) for c in schemas.DEVICE_ATTRIBUTES])
+
+
+def subscriber_dimensions(crm_clean: DataFrame, device_clean: DataFrame) -> DataFrame:
+    """One row per non-null msisdn with all CRM and device attributes, for storing once.
+
+    The stored table lets a stream or a week refresh enrich facts without
+    re-running the cleaning.
+    """
+    crm, device = crm_dimension(crm_clean), device_dimension(device_clean)
     return crm.join(device, "msisdn", "full")
 
 
-def enrich_facts(facts: DataFrame, dims: DataFrame, max_hot_keys: int | None = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def enrich_facts(facts: DataFrame, dims: DataFrame | list[DataFrame],
+                 max_hot_keys: int | None = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Attach dimension attributes to each fact; unmatched string attributes become 'NA'.
 
-    A null msisdn matches nothing.  ``year_of_birth`` stays null when no CRM
-    row matched.  Row count and revenue per week are those of ``facts``.
+    ``dims`` is one table or several, each with one row per msisdn.  A null
+    msisdn matches nothing.  ``year_of_birth`` stays null when no CRM row
+    matched.  Row count and revenue per week are those of ``facts``.
     """
     joined = left_join_unique(facts.select(*[f.name for f in schemas.REVENUE.fields]), dims, "msisdn",
                               max_hot_keys)
@@ -40,18 +55,15 @@ def enrich_facts(facts: DataFrame, dims: DataFrame, max_hot_keys: int | None = D
 
 def master_table(revenue: DataFrame, crm_clean: DataFrame, device_clean: DataFrame,
                  max_hot_keys: int | None = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Revenue facts left-joined to clean CRM and device rows on the exact msisdn."""
-    return enrich_facts(revenue, subscriber_dimensions(crm_clean, device_clean), max_hot_keys)
+    """Revenue facts left-joined to clean CRM and then device rows on the exact msisdn."""
+    return enrich_facts(revenue, [crm_dimension(crm_clean), device_dimension(device_clean)], max_hot_keys)
 
 
 def unmatched_revenue_by_week(revenue: DataFrame, crm_clean: DataFrame, device_clean: DataFrame) -> DataFrame:
     """Per week: fact rows, and those finding no clean CRM or no clean device row."""
-    dims = subscriber_dimensions(crm_clean, device_clean).select(
-        "msisdn",
-        F.col("gender").isNotNull().alias("_has_crm"),
-        F.col("brand_name").isNotNull().alias("_has_device"),
-    )
-    joined = left_join_unique(revenue.select("msisdn", "week_number"), dims, "msisdn")
+    crm = crm_dimension(crm_clean).select("msisdn", F.lit(True).alias("_has_crm"))
+    device = device_dimension(device_clean).select("msisdn", F.lit(True).alias("_has_device"))
+    joined = left_join_unique(revenue.select("msisdn", "week_number"), [crm, device], "msisdn")
     return (joined.groupBy("week_number")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
                  F.count_if(~F.coalesce(F.col("_has_crm"), F.lit(False))).alias("no_crm_rows"),

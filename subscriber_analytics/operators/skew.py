@@ -29,18 +29,28 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS)
     return counts.where(F.col(key).isNotNull() & (F.col("_rows") * F.lit(max_hot_keys) > total)).select(key)
 
 
-def left_join_unique(facts: DataFrame, dims: DataFrame, key: str,
+def left_join_unique(facts: DataFrame, dims: DataFrame | list[DataFrame], key: str,
                      max_hot_keys: int | None = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """``facts LEFT JOIN dims USING (key)`` where ``dims`` has one row per key.
+    """``facts LEFT JOIN d1 USING (key) LEFT JOIN d2 ...`` where each ``d`` has one row per key.
 
     Every fact row is kept exactly once.  With ``max_hot_keys`` set, rows of
     hot keys take a broadcast path and the rest a shuffle path; ``None``
-    leaves the choice to Spark (and adaptive skew handling).
+    leaves the choice to Spark (and adaptive skew handling).  On the shuffle
+    path the facts are shuffled once and then meet every dimension table on
+    the same hash partitioning, so dimensions that already come out of an
+    aggregation on ``key`` are not shuffled again.
     """
+    tables = dims if isinstance(dims, list) else [dims]
+
+    def chain(left: DataFrame, rights: list[DataFrame]) -> DataFrame:
+        for right in rights:
+            left = left.join(right, key, "left")
+        return left
+
     if not max_hot_keys:
-        return facts.join(dims, key, "left")
+        return chain(facts, tables)
     hot = F.broadcast(hot_keys(facts, key, max_hot_keys))
-    hot_dims = dims.join(hot, key, "left_semi")
-    hot_part = facts.join(hot, key, "left_semi").join(F.broadcast(hot_dims), key, "left")
-    cold_part = facts.join(hot, key, "left_anti").join(dims, key, "left")
+    hot_part = chain(facts.join(hot, key, "left_semi"),
+                     [F.broadcast(t.join(hot, key, "left_semi")) for t in tables])
+    cold_part = chain(facts.join(hot, key, "left_anti"), tables)
     return hot_part.unionByName(cold_part)

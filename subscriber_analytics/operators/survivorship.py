@@ -37,9 +37,12 @@ def best_row_per_key(df: DataFrame, key: str, rank: list[Column], payload: list[
     (map-side) phase.
     """
     ranked = F.struct(*[r.alias(f"r{i}") for i, r in enumerate(rank)],
-                      *[F.col(c).alias(f"p_{c}") for c in payload])
+                      *[F.col(c).alias(f"p_{c}") for c in payload if c != key])
     best = df.groupBy(key).agg(F.min(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.p_{c}").alias(c) for c in payload])
+    # The key is taken from the grouping column, not from the struct, so the
+    # result keeps its hash partitioning on the key and later joins on it
+    # need no further shuffle.
+    return best.select(*[F.col(key) if c == key else F.col(f"_best.p_{c}").alias(c) for c in payload])
 
 
 def _profile_status_counts(weight: Column) -> dict[str, Column]:
