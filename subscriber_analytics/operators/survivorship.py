@@ -11,7 +11,7 @@ the lexicographic order; each nullable tie-break column is preceded by its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import ACTIVE, DEACTIVE, IDLE, NOT_AVAILABLE, SUSPEND, UNKNOWN_YEAR
@@ -66,9 +66,8 @@ def crm_status_counts(crm: DataFrame) -> DataFrame:
                                             *[F.col(f"c.{k}") for k in _COUNTS])
 
 
-def crm_survivor_rank(a: Column, s: Column, i: Column, d: Column) -> list[Column]:
-    """The four vote keys of a row, given its profile's status counts."""
-    status = F.col("system_status")
+def crm_survivor_rank(status: Column, a: Column, s: Column, i: Column, d: Column) -> list[Column]:
+    """The four vote keys of a row with ``status``, given its profile's status counts."""
     k1 = F.when((status == DEACTIVE) & (d == 1), 0).otherwise(1)
     k2 = (F.when((status == ACTIVE) & (((a > s) & (s > 0)) | ((a > i) & (i > 0)) | ((s == 0) & (i == 0))), 0)
           .when((status == SUSPEND) & (a < s), 0)
@@ -81,24 +80,48 @@ def crm_survivor_rank(a: Column, s: Column, i: Column, d: Column) -> list[Column
     return [k1, k2, k3, k4]
 
 
+def _nulls_last_struct(*cols: Column) -> Column:
+    fields = []
+    for n, c in enumerate(cols):
+        fields += [c.isNull().alias(f"n{n}"), c.alias(f"v{n}")]
+    return F.struct(*fields)
+
+
 def crm_survivor(crm: DataFrame) -> DataFrame:
     """One CRM row per msisdn by the status vote, then completeness.
 
-    Input: rows after cast, fill and gender rules.  Exact repeats are votes,
-    so they are first collapsed into (distinct row, multiplicity) pairs by a
-    partial aggregation; profile counts are then window sums over those
-    distinct rows, and the winner per msisdn is a ``min`` aggregation.
+    Input: rows after cast, fill and gender rules.  Within a profile every
+    row shares msisdn, year, plan type and gender, and a row's vote keys
+    depend only on its status, so a profile reduces to its four status
+    counts plus, per status, the smallest value tier (and, for any other
+    status text, the smallest status and tier).  That reduction is one
+    aggregation with a map-side phase; the winner per msisdn is then a
+    ``min`` over at most five candidates per profile, a second aggregation.
+    Exact repeats count as votes and heavy subscribers combine map-side.
     """
-    distinct_rows = crm.groupBy(*CRM_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    profile = Window.partitionBy(*PROFILE)
-    with_counts = distinct_rows.withColumns({
-        name: F.sum(F.when(F.col("system_status") == status, F.col("_n")).otherwise(F.lit(0))).over(profile)
-        for name, status in _COUNTS.items()
-    })
+    status, segment = F.col("system_status"), F.col("value_segment")
+    exact = list(_COUNTS.values())
+    per_profile = crm.groupBy(*PROFILE).agg(
+        *[v.alias(k) for k, v in _profile_status_counts(F.lit(1)).items()],
+        *[F.min(F.when(status == st, _nulls_last_struct(segment))).alias(f"_seg_{st}") for st in exact],
+        F.min(F.when(~F.coalesce(status.isin(*exact), F.lit(False)), _nulls_last_struct(status, segment)))
+        .alias("_other"),
+    )
     a, s, i, d = (F.col(n) for n in _COUNTS)
-    rank = crm_survivor_rank(a, s, i, d) + _nulls_last("gender", "year_of_birth", "system_status",
-                                                       "mobile_type", "value_segment")
-    return best_row_per_key(with_counts, "msisdn", rank, CRM_COLUMNS)
+
+    def candidate(present: Column, st: Column, seg: Column) -> Column:
+        keys = crm_survivor_rank(st, a, s, i, d)
+        row = [F.col("gender"), F.col("year_of_birth"), st, F.col("mobile_type"), seg]
+        fields = [k.alias(f"r{n}") for n, k in enumerate(keys)]
+        for n, c in enumerate(row):
+            fields += [c.isNull().alias(f"t{n}n"), c.alias(f"t{n}")]
+        return F.when(present, F.struct(*fields))
+
+    candidates = [candidate(F.col(k) > 0, F.lit(st), F.col(f"_seg_{st}.v0")) for k, st in _COUNTS.items()]
+    candidates.append(candidate(F.col("_other").isNotNull(), F.col("_other.v0"), F.col("_other.v1")))
+    best = per_profile.select("msisdn", F.array_min(F.array(*candidates)).alias("_c"))
+    winners = best.groupBy("msisdn").agg(F.min("_c").alias("_best"))
+    return winners.select("msisdn", *[F.col(f"_best.t{n}").alias(c) for n, c in enumerate(CRM_COLUMNS[1:])])
 
 
 def device_survivor(device: DataFrame) -> DataFrame:

@@ -299,6 +299,18 @@ SELECT v.week_number, CAST(count(*) AS BIGINT) AS messages,
         AS BIGINT) AS late_messages,
     min(v."timestamp") AS first_published, max(v."timestamp") AS last_published
 FROM feed_valid v GROUP BY v.week_number ORDER BY v.week_number""",
+    "feed_reconciliation_by_week": f"""WITH {FEED_CHECKED_CTE},
+batch AS (SELECT week_number, count(*) AS n, CAST(sum(revenue_usd) AS DECIMAL(38,6)) AS s
+          FROM revenue_raw GROUP BY week_number),
+stream AS (SELECT week_number, count(*) AS n, CAST(sum(revenue_usd) AS DECIMAL(38,6)) AS s
+           FROM feed_valid GROUP BY week_number)
+SELECT coalesce(b.week_number, m.week_number) AS week_number,
+    CAST(coalesce(b.n, 0) AS BIGINT) AS fact_rows, CAST(coalesce(m.n, 0) AS BIGINT) AS messages,
+    b.s AS fact_revenue, m.s AS message_revenue,
+    CAST(coalesce(m.n, 0) - coalesce(b.n, 0) AS BIGINT) AS message_surplus,
+    CAST(coalesce(m.s, 0) - coalesce(b.s, 0) AS DECIMAL(38,6)) AS revenue_gap
+FROM batch b FULL OUTER JOIN stream m ON b.week_number = m.week_number
+ORDER BY week_number""",
 }
 
 
