@@ -76,9 +76,14 @@ def publish_week(spark: SparkSession, base_dir: str, week: int = schemas.FIRST_W
 
 
 def weekly_incremental_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the weekly feed until it has nothing left to deliver; return everything delivered."""
+    """Run the weekly feed until it has nothing left to deliver; return everything delivered.
+
+    The revenue extract is first stored partitioned by week, so each step
+    reads only its own week's partition.
+    """
     root = new_work_dir(spark, "feed")
-    revenue = Extracts(spark, base_dir).revenue
+    tables.store_table(Extracts(spark, base_dir).revenue, f"{root}/revenue", partition_by=["week_number"])
+    revenue = tables.read_stored(spark, f"{root}/revenue", schemas.REVENUE)
     log = publish.WeekLog(spark, f"{root}/cursor")
     out = f"{root}/delivered"
     while publish.deliver_next_week(revenue, out, log) is not None:
