@@ -107,7 +107,8 @@ device_clean AS (
     FROM device_survivor
 )"""
 
-MASTER_CTE = f"""{CRM_PREPARED_CTE},{DEVICE_CLEAN_CTE},
+def _master_cte(facts: str) -> str:
+    return f"""
 master AS (
     SELECT r.msisdn, r.week_number, r.revenue_usd,
            coalesce(c.GENDER, 'NA') AS gender, c.YEAR_OF_BIRTH AS year_of_birth,
@@ -115,7 +116,7 @@ master AS (
            coalesce(c.VALUE_SEGMENT, 'NA') AS value_segment, coalesce(d.IMEI_TAC, 'NA') AS imei_tac,
            coalesce(d.BRAND_NAME, 'NA') AS brand_name, coalesce(d.MODEL_NAME, 'NA') AS model_name,
            coalesce(d.OS_NAME, 'NA') AS os_name, coalesce(d.OS_VENDOR, 'NA') AS os_vendor
-    FROM revenue_raw r
+    FROM {facts} r
     LEFT JOIN crm_clean c ON r.msisdn = c.MSISDN
     LEFT JOIN device_clean d ON r.msisdn = d.MSISDN
 ),
@@ -124,6 +125,9 @@ closed AS (
     WHERE week_number < (SELECT max(week_number) FROM master) OR week_number = {FINAL_WEEK}
 )"""
 
+
+MASTER_CTE = f"{CRM_PREPARED_CTE},{DEVICE_CLEAN_CTE},{_master_cte('revenue_raw')}"
+
 MONEY_SUM = "CAST(sum(revenue_usd) AS DECIMAL(38,6))"
 MONEY_SUM_CENTS = "CAST(round(sum(revenue_usd), 2) AS DECIMAL(38,2))"
 AGE = f"CAST({AS_OF_YEAR} - year_of_birth AS INTEGER)"
@@ -314,6 +318,24 @@ ORDER BY week_number""",
 }
 
 
+STREAM_MASTER_CTE = f"{FEED_CHECKED_CTE},{CRM_PREPARED_CTE},{DEVICE_CLEAN_CTE},{_master_cte('feed_valid')}"
+
+STREAM_SQL = {
+    "stream_enrich_master": f"WITH {STREAM_MASTER_CTE}\nSELECT * FROM master",
+    "stream_weekly_revenue_totals": f"""WITH {FEED_CHECKED_CTE}
+SELECT week_number, CAST(count(*) AS BIGINT) AS messages, {MONEY_SUM} AS total_revenue,
+    {COUNT_DISTINCT_MSISDN} AS customers
+FROM feed_valid GROUP BY week_number ORDER BY week_number""",
+    "stream_weekly_revenue_by_brand": f"""WITH {STREAM_MASTER_CTE}
+SELECT week_number, brand_name, {MONEY_SUM} AS total_revenue
+FROM closed WHERE brand_name <> 'NA' GROUP BY week_number, brand_name ORDER BY week_number, brand_name""",
+    "stream_weekly_customers": f"""WITH {STREAM_MASTER_CTE}
+SELECT week_number, {COUNT_DISTINCT_MSISDN} AS total_customers,
+    CAST(count(*) FILTER (WHERE system_status = 'ACTIVE') AS BIGINT) AS active_customers
+FROM master WHERE system_status <> 'NA' GROUP BY week_number ORDER BY week_number""",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """All reference statements, keyed by job name."""
-    return {**STEP_SQL, **REPORT_SQL, **FEED_SQL}
+    return {**STEP_SQL, **REPORT_SQL, **FEED_SQL, **STREAM_SQL}

@@ -25,14 +25,15 @@ from .inputs import Extracts
 def run_master_stream(spark: SparkSession, base_dir: str, enrich_rows: bool = True) -> tuple[str, str]:
     """Run the topic stream into a fresh master (or facts) table; returns (table, quarantine) paths."""
     root = new_work_dir(spark, "stream")
-    dims_path = None
+    dims_table = None
     if enrich_rows:
         x = Extracts(spark, base_dir)
-        dims_path = f"{root}/dimensions"
-        tables.store_table(subscriber_dimensions(x.crm_clean, x.device_clean), dims_path)
+        name = "subscriber_dimensions_" + root.rsplit("-", 1)[-1]
+        dims_table = enrich.store_dimension_table(
+            subscriber_dimensions(x.crm_clean, x.device_clean), f"{root}/dimensions", name)
     messages = read_topic_stream(spark, captured_topic(base_dir))
     query = enrich.start_feed_stream(messages, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint",
-                                     dims_path=dims_path)
+                                     dims_table=dims_table)
     query.awaitTermination()
     return f"{root}/table", f"{root}/quarantine"
 

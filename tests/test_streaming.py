@@ -10,7 +10,6 @@ from subscriber_analytics import schemas
 from subscriber_analytics.operators.feed import feed_decode, feed_quarantine
 from subscriber_analytics.operators.master import enrich_facts, subscriber_dimensions
 from subscriber_analytics.plans.inputs import Extracts
-from subscriber_analytics.sources.tables import store_table
 from subscriber_analytics.streaming import enrich, publish
 from subscriber_analytics.streaming.topic import TopicSource, read_topic_stream
 
@@ -34,12 +33,13 @@ def test_stream_matches_batch_and_survives_restarts(spark, sf_small, tmp_path):
     for lo, hi in ((0, 300), (300, 600)):
         _drop_file(spark, x.feed.where((F.col("offset") >= lo) & (F.col("offset") < hi)), source, f"f{lo}", str(tmp_path))
     dims_path = str(tmp_path / "dims")
-    store_table(subscriber_dimensions(x.crm_clean, x.device_clean), dims_path)
+    dims_table = enrich.store_dimension_table(subscriber_dimensions(x.crm_clean, x.device_clean), dims_path,
+                                              "test_stream_dimensions")
     table, quarantine, checkpoint = (str(tmp_path / n) for n in ("master", "quarantine", "checkpoint"))
 
     def run():
         messages = read_topic_stream(spark, TopicSource("parquet", source))
-        enrich.start_feed_stream(messages, table, quarantine, checkpoint, dims_path=dims_path).awaitTermination()
+        enrich.start_feed_stream(messages, table, quarantine, checkpoint, dims_table=dims_table).awaitTermination()
 
     run()
     _drop_file(spark, x.feed.where(F.col("offset") >= 600), source, "f600", str(tmp_path))
@@ -52,7 +52,7 @@ def test_stream_matches_batch_and_survives_restarts(spark, sf_small, tmp_path):
         os.remove(crc)
     run()
 
-    expected = enrich_facts(feed_decode(x.feed), spark.read.parquet(dims_path))
+    expected = enrich_facts(feed_decode(x.feed), spark.table(dims_table))
     assert _sorted_rows(enrich.read_stream_master(spark, table)) == _sorted_rows(expected.select(*schemas.MASTER_COLUMNS))
     assert _sorted_rows(enrich.read_quarantine(spark, quarantine)) == _sorted_rows(feed_quarantine(x.feed))
 
