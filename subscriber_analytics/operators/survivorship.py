@@ -66,18 +66,27 @@ def crm_status_counts(crm: DataFrame) -> DataFrame:
                                             *[F.col(f"c.{k}") for k in _COUNTS])
 
 
-def crm_survivor_rank(status: Column, a: Column, s: Column, i: Column, d: Column) -> list[Column]:
-    """The four vote keys of a row with ``status``, given its profile's status counts."""
-    k1 = F.when((status == DEACTIVE) & (d == 1), 0).otherwise(1)
-    k2 = (F.when((status == ACTIVE) & (((a > s) & (s > 0)) | ((a > i) & (i > 0)) | ((s == 0) & (i == 0))), 0)
-          .when((status == SUSPEND) & (a < s), 0)
-          .when((status == SUSPEND) & (a == s), 1)
-          .when((status == SUSPEND) & (a == s + i) & (s > 0) & (i > 0), 1)
-          .when((status == IDLE) & (a == i), 1)
-          .otherwise(2))
-    k3 = F.when(F.col("year_of_birth") == UNKNOWN_YEAR, 1).otherwise(0)
-    k4 = F.when(F.col("gender").isin("MALE", "FEMALE", "OTHERS"), 0).otherwise(1)
-    return [k1, k2, k3, k4]
+def status_vote_keys(status: str | None, a: Column, s: Column, i: Column, d: Column) -> tuple[Column, Column]:
+    """Vote keys k1 and k2 of a row whose status is ``status``, given its profile's counts.
+
+    ``status=None`` stands for any text other than the four exact statuses.
+
+    * k1: 0 for a DEACTIVE row when the profile has exactly one DEACTIVE row, else 1.
+    * k2, ACTIVE: 0 if a > s > 0, a > i > 0 or s = i = 0.
+    * k2, SUSPEND: 0 if a < s; 1 if a = s, or a = s + i with s > 0 and i > 0.
+    * k2, IDLE: 1 if a = i.
+    * k2 otherwise: 2.
+    """
+    one, two = F.lit(1), F.lit(2)
+    if status == ACTIVE:
+        return one, F.when(((a > s) & (s > 0)) | ((a > i) & (i > 0)) | ((s == 0) & (i == 0)), 0).otherwise(two)
+    if status == SUSPEND:
+        return one, F.when(a < s, 0).when((a == s) | ((a == s + i) & (s > 0) & (i > 0)), 1).otherwise(two)
+    if status == IDLE:
+        return one, F.when(a == i, 1).otherwise(two)
+    if status == DEACTIVE:
+        return F.when(d == 1, 0).otherwise(one), two
+    return one, two
 
 
 def _nulls_last_struct(*cols: Column) -> Column:
@@ -108,18 +117,23 @@ def crm_survivor(crm: DataFrame) -> DataFrame:
         .alias("_other"),
     )
     a, s, i, d = (F.col(n) for n in _COUNTS)
-
-    def candidate(present: Column, st: Column, seg: Column) -> Column:
-        keys = crm_survivor_rank(st, a, s, i, d)
+    # Keys shared by every row of a profile: unknown year (k3) and unlabelled gender (k4).
+    profile_keys = per_profile.withColumns({
+        "_k3": F.when(F.col("year_of_birth") == UNKNOWN_YEAR, 1).otherwise(0),
+        "_k4": F.when(F.col("gender").isin("MALE", "FEMALE", "OTHERS"), 0).otherwise(1),
+    })
+
+    def candidate(present: Column, status_text: str | None, st: Column, seg: Column) -> Column:
+        k1, k2 = status_vote_keys(status_text, a, s, i, d)
         row = [F.col("gender"), F.col("year_of_birth"), st, F.col("mobile_type"), seg]
-        fields = [k.alias(f"r{n}") for n, k in enumerate(keys)]
+        fields = [k1.alias("r0"), k2.alias("r1"), F.col("_k3").alias("r2"), F.col("_k4").alias("r3")]
         for n, c in enumerate(row):
             fields += [c.isNull().alias(f"t{n}n"), c.alias(f"t{n}")]
         return F.when(present, F.struct(*fields))
 
-    candidates = [candidate(F.col(k) > 0, F.lit(st), F.col(f"_seg_{st}.v0")) for k, st in _COUNTS.items()]
-    candidates.append(candidate(F.col("_other").isNotNull(), F.col("_other.v0"), F.col("_other.v1")))
-    best = per_profile.select("msisdn", F.array_min(F.array(*candidates)).alias("_c"))
+    candidates = [candidate(F.col(k) > 0, st, F.lit(st), F.col(f"_seg_{st}.v0")) for k, st in _COUNTS.items()]
+    candidates.append(candidate(F.col("_other").isNotNull(), None, F.col("_other.v0"), F.col("_other.v1")))
+    best = profile_keys.select("msisdn", F.array_min(F.array(*candidates)).alias("_c"))
     winners = best.groupBy("msisdn").agg(F.min("_c").alias("_best"))
     return winners.select("msisdn", *[F.col(f"_best.t{n}").alias(c) for n, c in enumerate(CRM_COLUMNS[1:])])
 
