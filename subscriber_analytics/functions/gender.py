@@ -102,7 +102,12 @@ FUZZY_RESULT = T.StructType([T.StructField("gender", T.StringType()), T.StructFi
 
 @F.pandas_udf(FUZZY_RESULT)
 def fuzzy_gender(values: pd.Series) -> pd.DataFrame:
-    """Arrow-batched similarity mapping; returns a struct of (gender, score)."""
-    pairs = [fuzzy_gender_label(None if v is None or (isinstance(v, float) and pd.isna(v)) else v)
-             for v in values]
+    """Arrow-batched similarity mapping; returns a struct of (gender, score).
+
+    Each distinct value of a batch is scored once, so the Python work per
+    batch grows with its number of spellings, not with its rows.
+    """
+    keys = values.astype(object).where(values.notna(), None)
+    scored = {v: fuzzy_gender_label(v) for v in pd.unique(keys)}
+    pairs = [scored[v] for v in keys]
     return pd.DataFrame({"gender": [p[0] for p in pairs], "score": [p[1] for p in pairs]})

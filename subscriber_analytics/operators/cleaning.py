@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.gender import gender_rules
+from ..functions.gender import fuzzy_gender, gender_rules
 from ..schemas import HANDSET_ATTRIBUTES, NOT_AVAILABLE, UNKNOWN_YEAR
 
 _INT_MIN, _INT_MAX_EXCLUSIVE = -2147483649.0, 2147483648.0
@@ -47,6 +47,17 @@ def crm_gender_rules(crm: DataFrame) -> DataFrame:
     return crm.withColumn("gender", gender_rules(F.col("gender")))
 
 
+def crm_gender_fuzzy(crm: DataFrame) -> DataFrame:
+    """Replace free-text gender by the most similar of four labels (score at least 75).
+
+    The alternative to :func:`crm_gender_rules`.  It runs as an Arrow-batched
+    Python function over the column, scoring each distinct spelling once per
+    batch; there is no join on the gender value, whose few spellings would
+    otherwise concentrate whole labels in single tasks.
+    """
+    return crm.withColumn("gender", fuzzy_gender(F.col("gender")).getField("gender"))
+
+
 def crm_prepare(crm: DataFrame) -> DataFrame:
     """The per-row part of CRM cleaning: cast, fill, then map gender."""
     return crm.transform(crm_cast_birth_year).transform(crm_fill_nulls).transform(crm_gender_rules)

@@ -49,3 +49,12 @@ def test_fuzzy_gender_udf_matches_helper(spark):
     df = spark.createDataFrame([(v,) for v in values], "g string")
     got = [(r.gender, r.score) for r in df.select(fuzzy_gender(F.col("g")).alias("m")).select("m.*").collect()]
     assert got == [fuzzy_gender_label(v) for v in values]
+
+
+def test_crm_gender_fuzzy_maps_every_row(spark):
+    from subscriber_analytics.operators.cleaning import crm_gender_fuzzy
+    rows = [("a", v) for v in ["male.", "MA", None, "FEMAL", "male."] * 50]
+    df = spark.createDataFrame(rows, "msisdn string, gender string").repartition(3)
+    got = sorted(r.gender for r in crm_gender_fuzzy(df).collect())
+    want = sorted(fuzzy_gender_label(v)[0] for _, v in rows)
+    assert got == want
