@@ -20,22 +20,27 @@ from .inputs import Extracts
 
 
 def crm_cast_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw CRM rows with the floating-point birth year truncated to an integer (bad values null)."""
     return cleaning.crm_cast_birth_year(Extracts(spark, base_dir).crm_raw)
 
 
 def crm_fill_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw CRM rows with unknown gender marked NOT_AVAILABLE and unknown year 0."""
     return Extracts(spark, base_dir).crm_raw.transform(cleaning.crm_cast_birth_year).transform(cleaning.crm_fill_nulls)
 
 
 def crm_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw CRM rows with upper-case column names and upper-cased category values."""
     return cleaning.crm_standardize(Extracts(spark, base_dir).crm_raw)
 
 
 def device_fill_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw device rows with unknown handset attributes marked NOT_AVAILABLE."""
     return cleaning.device_fill_nulls(Extracts(spark, base_dir).device_raw)
 
 
 def device_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw device rows with upper-case column names and upper-cased handset values."""
     return cleaning.device_standardize(Extracts(spark, base_dir).device_raw)
 
 
@@ -67,14 +72,17 @@ def gender_mapping_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crm_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared CRM rows, each with the status counts of its subscriber profile."""
     return survivorship.crm_status_counts(cleaning.crm_prepare(Extracts(spark, base_dir).crm_raw))
 
 
 def crm_survivor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One prepared CRM row per subscriber, chosen by the status vote and completeness."""
     return survivorship.crm_survivor(cleaning.crm_prepare(Extracts(spark, base_dir).crm_raw))
 
 
 def device_survivor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One filled device row per subscriber, preferring known brand, model, OS and vendor."""
     return survivorship.device_survivor(cleaning.device_fill_nulls(Extracts(spark, base_dir).device_raw))
 
 
@@ -98,15 +106,18 @@ def rows_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_week_slice(spark: SparkSession, base_dir: str, week: int = FIRST_WEEK) -> DataFrame:
+    """The revenue facts of one week, repeats and nulls kept."""
     return filters.revenue_week_slice(Extracts(spark, base_dir).revenue, week)
 
 
 def known_value_filter(spark: SparkSession, base_dir: str, column: str = "brand_name",
                        drop_zero_year: bool = False) -> DataFrame:
+    """Master rows whose ``column`` is known (not null and not 'NA')."""
     return filters.known_value_filter(Extracts(spark, base_dir).master, column, drop_zero_year)
 
 
 def male_female_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master rows of male and female customers."""
     return filters.male_female_filter(Extracts(spark, base_dir).master)
 
 
@@ -118,5 +129,6 @@ def closed_weeks(spark: SparkSession, base_dir: str, through_week: int | None =
 
 
 def unmatched_revenue_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week: revenue facts, and those without a clean CRM or device record."""
     x = Extracts(spark, base_dir)
     return unmatched_by_week(x.revenue, x.crm_clean, x.device_clean)

@@ -94,10 +94,12 @@ def overall_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overall_revenue_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total revenue of male and female customers over all weeks."""
     return r.overall_revenue_by_gender(Extracts(spark, base_dir).master)
 
 
 def overall_revenue_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total revenue per customer age over all weeks; unknown year 0 shows as the as-of year."""
     return r.overall_revenue_by_age(Extracts(spark, base_dir).master)
 
 
@@ -125,24 +127,30 @@ overall_distribution_by_mobile_type = _overall_distribution("mobile_type")
 
 
 def brand_by_age_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue facts per handset brand and ten-year age band."""
     return r.distribution_by_age_segment(Extracts(spark, base_dir).master, "brand_name")
 
 
 def os_by_age_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue facts per operating system and ten-year age band."""
     return r.distribution_by_age_segment(Extracts(spark, base_dir).master, "os_name")
 
 
 def master_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of rows of the master table (equal to the revenue facts)."""
     return r.master_row_count(Extracts(spark, base_dir).master)
 
 
 def approx_weekly_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based estimate of distinct subscribers per week."""
     return r.approx_weekly_customers(Extracts(spark, base_dir).master)
 
 
 def approx_overall_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based estimates of distinct and distinct ACTIVE subscribers."""
     return r.approx_overall_customers(Extracts(spark, base_dir).master)
 
 
 def approx_revenue_quantiles_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile single-fact revenue per brand."""
     return r.approx_revenue_quantiles_by_brand(Extracts(spark, base_dir).master)
