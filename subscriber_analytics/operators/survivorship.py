@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import ACTIVE, DEACTIVE, IDLE, NOT_AVAILABLE, SUSPEND, UNKNOWN_YEAR
+from .skew import left_join_unique
 
 PROFILE = ["msisdn", "year_of_birth", "mobile_type", "gender"]
 CRM_COLUMNS = ["msisdn", "gender", "year_of_birth", "system_status", "mobile_type", "value_segment"]
@@ -53,17 +54,17 @@ def _profile_status_counts(weight: Column) -> dict[str, Column]:
 def crm_status_counts(crm: DataFrame) -> DataFrame:
     """Attach to every row the ACTIVE/SUSPEND/IDLE/DEACTIVE row counts of its profile.
 
-    A profile is (msisdn, year, plan type, gender) with null equal to null.
-    Counts are computed by a partial aggregation over the profile and joined
-    back on the profile with null-safe equality, so a heavy profile is
-    combined map-side rather than sorted in one window partition.
+    A profile is (msisdn, year, plan type, gender) with null equal to null:
+    the four columns form one struct key, and structs compare equal when
+    their fields do, nulls included.  Counts come from an aggregation with a
+    map-side phase and are joined back with the hot-key split, so a profile
+    holding a large share of the rows is not sent to a single task.
     """
-    counts = crm.groupBy(*PROFILE).agg(*[v.alias(k) for k, v in _profile_status_counts(F.lit(1)).items()])
-    c = counts.alias("c")
-    r = crm.alias("r")
-    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in PROFILE]
-    return r.join(c, cond, "inner").select(*[F.col(f"r.{k}") for k in crm.columns],
-                                            *[F.col(f"c.{k}") for k in _COUNTS])
+    key = F.struct(*PROFILE)
+    counts = (crm.groupBy(key.alias("_profile"))
+              .agg(*[v.alias(k) for k, v in _profile_status_counts(F.lit(1)).items()]))
+    joined = left_join_unique(crm.withColumn("_profile", key), counts, "_profile")
+    return joined.select(*crm.columns, *_COUNTS)
 
 
 def status_vote_keys(status: str | None, a: Column, s: Column, i: Column, d: Column) -> tuple[Column, Column]:
