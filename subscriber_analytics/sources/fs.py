@@ -55,3 +55,18 @@ def data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     fs, p = _fs(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
     return sorted(n for n in names if not n.startswith(("_", ".")) and n.endswith(suffix))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; an existing one is left as it is."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.create(p, False).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder``, or nothing when it does not exist."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())

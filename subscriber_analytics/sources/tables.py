@@ -54,11 +54,17 @@ def read_feed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table, optionally partitioned (e.g. by week)."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as a Parquet table, optionally partitioned (e.g. by week).
+
+    A partitioned write first rebalances the rows on the partition columns:
+    without it every task writes a file into every partition (tasks x weeks
+    small files); with it adaptive execution gives each partition files of
+    the advisory size, splitting a heavy week over several tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -32,22 +32,28 @@ def week_messages(revenue: DataFrame, week: int) -> DataFrame:
 class WeekLog:
     """An append-only log of committed weeks; its position is the largest week recorded.
 
-    Each commit adds one small file through Spark's commit protocol, so a
-    crash can never leave the log half written.
+    Each commit creates one empty marker file named after the week, an
+    atomic operation on every file system, so a crash never leaves the log
+    half written and reading the position needs no Spark job.
     """
 
+    PREFIX, SUFFIX = "week-", ".done"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+
+    def weeks(self) -> list[int]:
+        names = fs.file_names(self.spark, self.path)
+        return sorted(int(n[len(self.PREFIX):-len(self.SUFFIX)]) for n in names
+                      if n.startswith(self.PREFIX) and n.endswith(self.SUFFIX))
 
     def last(self) -> int | None:
-        if not fs.exists(self.spark, self.path):
-            return None
-        row = self.spark.read.schema("week INT").json(self.path).agg(F.max("week")).first()
-        return row[0]
+        weeks = self.weeks()
+        return weeks[-1] if weeks else None
 
     def record(self, week: int) -> None:
-        self.spark.createDataFrame([(week,)], "week INT").coalesce(1).write.mode("append").json(self.path)
+        fs.create_marker(self.spark, f"{self.path}/{self.PREFIX}{week:06d}{self.SUFFIX}")
 
 
 def publish_week(revenue: DataFrame, week: int, sink: TopicSink, log: WeekLog) -> None:
