@@ -24,11 +24,11 @@ def _active() -> Column:
 
 
 def _revenue_sum() -> Column:
-    return F.sum("revenue_usd").cast(MONEY_SUM)
+    return F.sum(F.col("revenue_usd").cast(MONEY_SUM))
 
 
 def _revenue_sum_cents() -> Column:
-    return F.round(F.sum("revenue_usd"), 2).cast(MONEY_CENTS)
+    return F.round(F.sum(F.col("revenue_usd").cast(MONEY_SUM)), 2).cast(MONEY_CENTS)
 
 
 def _closed(master: DataFrame, final_week: int, newest: Column | None) -> DataFrame:

@@ -50,7 +50,7 @@ def stream_weekly_revenue_totals(spark: SparkSession, base_dir: str) -> DataFram
     facts = enrich.read_stream_facts(spark, table)
     return (facts.groupBy("week_number")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum("revenue_usd").cast(schemas.MONEY_SUM).alias("total_revenue"),
+                 F.sum(F.col("revenue_usd").cast(schemas.MONEY_SUM)).alias("total_revenue"),
                  F.count_distinct("msisdn").alias("customers"))
             .orderBy("week_number"))
 
