@@ -11,7 +11,7 @@ the lexicographic order; each nullable tie-break column is preceded by its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ACTIVE, DEACTIVE, IDLE, NOT_AVAILABLE, SUSPEND, UNKNOWN_YEAR
@@ -148,3 +148,57 @@ def device_survivor(device: DataFrame) -> DataFrame:
     flags = [F.when(F.col(c) == NOT_AVAILABLE, 1).otherwise(0) for c in DEVICE_COLUMNS[2:]]
     rank = flags + _nulls_last(*DEVICE_COLUMNS[1:])
     return best_row_per_key(device, "msisdn", rank, DEVICE_COLUMNS)
+
+
+# Names of the rank keys, in order, for the survivor audit.
+DECIDING_KEYS = ("deactive_rule", "status_vote", "known_year", "known_gender")
+
+
+def _row_vote_keys(a: Column, s: Column, i: Column, d: Column) -> tuple[Column, Column]:
+    status = F.col("system_status")
+    per_status = {st: status_vote_keys(st, a, s, i, d) for st in _COUNTS.values()}
+    k1 = F.lit(1)
+    k2 = F.lit(2)
+    for st, (s1, s2) in per_status.items():
+        k1 = F.when(status == st, s1).otherwise(k1)
+        k2 = F.when(status == st, s2).otherwise(k2)
+    return k1, k2
+
+
+def crm_survivor_audit(crm: DataFrame) -> DataFrame:
+    """Per msisdn: how many rows competed and which rank key chose the survivor.
+
+    Input: rows after cast, fill and gender rules.  ``decided_by`` names the
+    first key on which the surviving row beats the best other distinct row:
+    deactive_rule, status_vote, known_year, known_gender, tie_break (the
+    remaining column order), or single_row when only one distinct row exists.
+    Every step is an aggregation or a join between per-subscriber
+    aggregates; distinct rows per subscriber are bounded by the attribute
+    values, not by the number of raw rows.
+    """
+    key = F.struct("msisdn").alias("_key")
+    totals = crm.groupBy(key).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_distinct(F.struct("year_of_birth", "mobile_type", "gender")).alias("profiles"))
+    distinct_rows = crm.groupBy(*CRM_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    with_counts = distinct_rows.withColumns({
+        name: F.sum(F.when(F.col("system_status") == status, F.col("_n")).otherwise(F.lit(0)))
+        .over(Window.partitionBy(*PROFILE))
+        for name, status in _COUNTS.items()})
+    k1, k2 = _row_vote_keys(*(F.col(n) for n in _COUNTS))
+    k3 = F.when(F.col("year_of_birth") == UNKNOWN_YEAR, 1).otherwise(0)
+    k4 = F.when(F.col("gender").isin("MALE", "FEMALE", "OTHERS"), 0).otherwise(1)
+    rank = F.struct(k1.alias("r0"), k2.alias("r1"), k3.alias("r2"), k4.alias("r3"),
+                    _nulls_last_struct(*[F.col(c) for c in CRM_COLUMNS[1:]]).alias("rest"))
+    ranked = with_counts.select(F.struct("msisdn").alias("_key"), rank.alias("_rank"))
+    best = ranked.groupBy("_key").agg(F.min("_rank").alias("_best"), F.count(F.lit(1)).alias("distinct_rows"))
+    others = ranked.join(best, "_key").where(F.col("_rank") != F.col("_best"))
+    second = others.groupBy("_key").agg(F.min("_rank").alias("_second"))
+    both = best.join(second, "_key", "left")
+    decided = F.lit("tie_break")
+    for n in reversed(range(len(DECIDING_KEYS))):
+        decided = F.when(F.col(f"_best.r{n}") != F.col(f"_second.r{n}"), F.lit(DECIDING_KEYS[n])).otherwise(decided)
+    decided = F.when(F.col("_second").isNull(), F.lit("single_row")).otherwise(decided)
+    return (totals.join(both, "_key")
+            .select(F.col("_key.msisdn").alias("msisdn"), "raw_rows", "distinct_rows", "profiles",
+                    decided.alias("decided_by")))

@@ -9,7 +9,7 @@ _MODULES = (cleaning_jobs, io_jobs, feed_jobs, stream_jobs, views, reports)
 _NAMES = [
     # cleaning steps and the clean tables
     "crm_cast_birth_year", "crm_fill_nulls", "gender_rules", "gender_fuzzy", "gender_mapping_comparison",
-    "crm_standardize", "crm_status_counts", "crm_survivor", "crm_clean",
+    "crm_standardize", "crm_status_counts", "crm_survivor", "crm_survivor_audit", "crm_clean",
     "device_fill_nulls", "device_standardize", "device_survivor", "device_clean",
     "customer_age", "age_segment", "rows_to_json",
     # revenue, master table and filters

@@ -81,6 +81,11 @@ def crm_survivor(spark: SparkSession, base_dir: str) -> DataFrame:
     return survivorship.crm_survivor(cleaning.crm_prepare(Extracts(spark, base_dir).crm_raw))
 
 
+def crm_survivor_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per subscriber: raw rows, distinct rows, profiles and the rank key that chose the CRM survivor."""
+    return survivorship.crm_survivor_audit(cleaning.crm_prepare(Extracts(spark, base_dir).crm_raw))
+
+
 def device_survivor(spark: SparkSession, base_dir: str) -> DataFrame:
     """One filled device row per subscriber, preferring known brand, model, OS and vendor."""
     return survivorship.device_survivor(cleaning.device_fill_nulls(Extracts(spark, base_dir).device_raw))

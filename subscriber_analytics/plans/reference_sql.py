@@ -336,6 +336,48 @@ FROM master WHERE system_status <> 'NA' GROUP BY week_number ORDER BY week_numbe
 }
 
 
+CRM_SURVIVOR_AUDIT_SQL = f"""WITH {CRM_PREPARED_CTE},
+audit_rows AS (
+    SELECT DISTINCT msisdn, gender, year_of_birth, system_status, mobile_type, value_segment,
+        CASE WHEN system_status = 'DEACTIVE' AND deactive_count = 1 THEN 0 ELSE 1 END AS k1,
+        CASE WHEN system_status = 'ACTIVE' AND ((active_count > suspend_count AND suspend_count > 0)
+                  OR (active_count > idle_count AND idle_count > 0) OR (suspend_count = 0 AND idle_count = 0)) THEN 0
+             WHEN system_status = 'SUSPEND' AND active_count < suspend_count THEN 0
+             WHEN system_status = 'SUSPEND' AND (active_count = suspend_count
+                  OR (active_count = suspend_count + idle_count AND suspend_count > 0 AND idle_count > 0)) THEN 1
+             WHEN system_status = 'IDLE' AND active_count = idle_count THEN 1
+             ELSE 2 END AS k2,
+        CASE WHEN year_of_birth = 0 THEN 1 ELSE 0 END AS k3,
+        CASE WHEN gender IN ('MALE', 'FEMALE', 'OTHERS') THEN 0 ELSE 1 END AS k4
+    FROM crm_counted
+),
+audit_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY msisdn ORDER BY k1, k2, k3, k4,
+        gender NULLS LAST, year_of_birth NULLS LAST, system_status NULLS LAST,
+        mobile_type NULLS LAST, value_segment NULLS LAST) AS rn,
+        count(*) OVER (PARTITION BY msisdn) AS distinct_rows
+    FROM audit_rows
+),
+audit_pairs AS (
+    SELECT b.msisdn, b.distinct_rows,
+        CASE WHEN s.msisdn IS NULL AND b.distinct_rows = 1 THEN 'single_row'
+             WHEN b.k1 <> s.k1 THEN 'deactive_rule' WHEN b.k2 <> s.k2 THEN 'status_vote'
+             WHEN b.k3 <> s.k3 THEN 'known_year' WHEN b.k4 <> s.k4 THEN 'known_gender'
+             ELSE 'tie_break' END AS decided_by
+    FROM audit_ranked b
+    LEFT JOIN audit_ranked s ON s.msisdn IS NOT DISTINCT FROM b.msisdn AND s.rn = 2
+    WHERE b.rn = 1
+),
+audit_totals AS (
+    SELECT msisdn, count(*) AS raw_rows,
+        count(DISTINCT (year_of_birth, mobile_type, gender)) AS profiles
+    FROM crm_prepared GROUP BY msisdn
+)
+SELECT t.msisdn, CAST(t.raw_rows AS BIGINT) AS raw_rows, CAST(p.distinct_rows AS BIGINT) AS distinct_rows,
+    CAST(t.profiles AS BIGINT) AS profiles, p.decided_by
+FROM audit_totals t JOIN audit_pairs p ON t.msisdn IS NOT DISTINCT FROM p.msisdn"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference statements, keyed by job name."""
-    return {**STEP_SQL, **REPORT_SQL, **FEED_SQL, **STREAM_SQL}
+    return {**STEP_SQL, **REPORT_SQL, **FEED_SQL, **STREAM_SQL, "crm_survivor_audit": CRM_SURVIVOR_AUDIT_SQL}
