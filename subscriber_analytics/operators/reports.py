@@ -107,6 +107,25 @@ def weekly_revenue_range_by(master: DataFrame, column: str, final_week: int = FI
     ], final_week, newest)
 
 
+
+def weekly_arpu_by_value_segment(master: DataFrame, final_week: int = FINAL_WEEK,
+                                 newest: Column | None = None) -> DataFrame:
+    """Revenue per distinct subscriber, per week and value tier, over closed weeks.
+
+    The exact decimal sum and the distinct count are both map-side combined
+    aggregates on (week, tier); ``arpu`` divides them as doubles, so it is a
+    ratio for trend lines, while ``total_revenue`` stays the exact figure.
+    """
+    total = _revenue_sum()
+    customers = F.count_distinct("msisdn")
+    return (_closed(master, final_week, newest).where(known("value_segment"))
+            .groupBy("week_number", "value_segment")
+            .agg(total.alias("total_revenue"), customers.alias("customers"))
+            .select("week_number", "value_segment", "total_revenue", "customers",
+                    F.try_divide(F.col("total_revenue").cast("double"), F.col("customers")).alias("arpu"))
+            .orderBy("week_number", "value_segment"))
+
+
 # ---------------------------------------------------------------- overall
 
 def overall_devices(master: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ _NAMES = [
     "stream_weekly_revenue_by_brand", "stream_weekly_customers",
     # reports
     "report_views", "weekly_devices", "weekly_customers", "weekly_revenue_by_gender", "weekly_revenue_by_age",
-    "weekly_revenue_by_value_segment", "weekly_revenue_by_mobile_type", "weekly_revenue_by_brand",
+    "weekly_revenue_by_value_segment", "weekly_arpu_by_value_segment", "weekly_revenue_by_mobile_type",
+    "weekly_revenue_by_brand",
     "weekly_revenue_by_os", "weekly_revenue_by_os_vendor", "weekly_distribution_by_os",
     "weekly_distribution_by_brand", "weekly_distribution_by_mobile_type", "weekly_revenue_range_by_brand",
     "weekly_revenue_range_by_os", "overall_devices", "overall_customers", "overall_revenue_by_gender",

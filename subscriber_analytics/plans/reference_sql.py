@@ -184,6 +184,10 @@ GROUP BY week_number, age ORDER BY week_number, age"""),
     {MONEY_SUM} AS total_revenue
 FROM closed WHERE value_segment <> 'NA' AND year_of_birth IS NOT NULL AND year_of_birth <> 0
 GROUP BY week_number, value_segment, age ORDER BY week_number, age, value_segment"""),
+    "weekly_arpu_by_value_segment": _with_master(f"""SELECT week_number, value_segment, {MONEY_SUM} AS total_revenue,
+    {COUNT_DISTINCT_MSISDN} AS customers,
+    CAST({MONEY_SUM} AS DOUBLE) / count(DISTINCT msisdn) AS arpu
+FROM closed WHERE value_segment <> 'NA' GROUP BY week_number, value_segment ORDER BY week_number, value_segment"""),
     "weekly_revenue_by_mobile_type": _weekly("mobile_type", MONEY_SUM, "total_revenue"),
     "weekly_revenue_by_brand": _weekly("brand_name", MONEY_SUM, "total_revenue"),
     "weekly_revenue_by_os": _weekly("os_name", MONEY_SUM, "total_revenue"),

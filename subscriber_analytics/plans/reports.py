@@ -49,6 +49,11 @@ def weekly_revenue_by_value_segment(spark: SparkSession, base_dir: str) -> DataF
     return r.weekly_revenue_by_value_segment(x.master, newest=x.newest_week())
 
 
+def weekly_arpu_by_value_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly revenue, distinct subscribers and revenue per subscriber per value tier over closed weeks."""
+    x = Extracts(spark, base_dir)
+    return r.weekly_arpu_by_value_segment(x.master, newest=x.newest_week())
+
 def _weekly_revenue(column: str, rounded: bool = False):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         x = Extracts(spark, base_dir)
