@@ -83,3 +83,31 @@ def test_rounded_sums_round_half_away_from_zero(spark):
                                    "os_name string, revenue_usd decimal(18,6)")
     got = {r.os_name: r.total_revenue for r in reports.overall_revenue_by(master, "os_name", rounded=True).collect()}
     assert got == {"X": Decimal("1.01"), "Y": Decimal("-1.01"), "Z": None}
+
+
+def _arpu_brute_force(rows, final_week):
+    newest = max(r[0] for r in rows)
+    groups = {}
+    for week, msisdn, tier, revenue in rows:
+        if tier in (None, "NA") or (week == newest and week != final_week):
+            continue
+        g = groups.setdefault((week, tier), {"sum": None, "subs": set()})
+        if revenue is not None:
+            g["sum"] = revenue if g["sum"] is None else g["sum"] + revenue
+        if msisdn is not None:
+            g["subs"].add(msisdn)
+    return [(w, t, g["sum"], len(g["subs"]),
+             float(g["sum"]) / len(g["subs"]) if g["sum"] is not None and g["subs"] else None)
+            for (w, t), g in sorted(groups.items())]
+
+
+def test_weekly_arpu_by_value_segment_equals_brute_force(spark):
+    rows = [(22, "a", "TIER_1", Decimal("1.5")), (22, "a", "TIER_1", Decimal("1.5")),
+            (22, "b", "TIER_1", Decimal("3")), (22, "c", "NA", Decimal("4")), (22, "d", None, Decimal("5")),
+            (22, "e", "TIER_2", None), (22, None, "TIER_3", Decimal("7")), (22, "f", "TIER_3", Decimal("-1")),
+            (23, "a", "TIER_1", Decimal("10"))]
+    master = spark.createDataFrame(rows, "week_number int, msisdn string, value_segment string, revenue_usd decimal(18,6)")
+    for final_week in (35, 23):
+        got = [tuple(r) for r in reports.weekly_arpu_by_value_segment(master, final_week=final_week).collect()]
+        assert got == _arpu_brute_force(rows, final_week)
+    assert [r[:2] for r in _arpu_brute_force(rows, 35)] == [(22, "TIER_1"), (22, "TIER_2"), (22, "TIER_3")]
