@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm import bpe, decontamination, jaccard_join, language_id
+from subscriber_analytics.llm import bpe, decontamination, jaccard_join, language_id, secret_scan
 from subscriber_analytics.llm.queries import corpus_table, vocabulary_path
 from subscriber_analytics.llm.tables import store, without
 
@@ -36,6 +36,15 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     return without(docs, leaks, "doc_id")
 
 
+def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Replace credentials in the texts by a mark; all documents stay."""
+    found = secret_scan.find_secrets(docs).where(F.size("spans") > 0)
+    found = store(found.dropDuplicates(["doc_id"]), "redactions")
+    hit = docs.join(found, "doc_id").withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
+    hit = hit.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return without(docs, found.select("doc_id"), "doc_id").unionByName(hit.select(docs.columns))
+
+
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add the token ids of each text, and whether they decode to the same text."""
     encode, decode = bpe.byte_bpe(docs, vocabulary_path("byte_bpe_50k.json"))
@@ -47,6 +56,7 @@ STAGES = [
     ("language", known_language),
     ("near_duplicates", one_of_each_group),
     ("decontamination", free_of_benchmarks),
+    ("secrets", without_secrets),
     ("encoding", encoded),
 ]
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .exchange import answers, corpus_counts, in_blocks
-from .tables import store
+from .tables import in_block_pairs, store
 from .words import NOT_SPACE, Words, distinct, mix, ngrams, numbered, pieces, tally
 
 #: Sets that one task of the trie join holds, two blocks of a large group together.
@@ -163,18 +163,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _trie_join(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the linked sets of every group."""
-    half = TRIE_SETS // 2
     sizes = store(groups.groupBy("component").agg(F.count("node").alias("members")), "groups")
-    bins = int((sizes.agg(F.sum("members")).first()[0] or 0) // half) + 1
-    blocks = F.ceil(F.col("members") / half).cast("int")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    dealt = (sets.join(groups.withColumnRenamed("node", "set"), "set")
-             .join(sizes.withColumn("blocks", blocks), "component")
-             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")))
-             .withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("task", "blocks", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "set", "size", "common"))
+    bins = int((sizes.agg(F.sum("members")).first()[0] or 0) * 2 // TRIE_SETS) + 1
+    members = sets.join(groups.withColumnRenamed("node", "set"), "set")
+    dealt = in_block_pairs(members, sizes, "component", "set", TRIE_SETS)
+    shared = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component"))
+    dealt = dealt.select(shared.alias("task"), "blocks", "low", "high", "set", "size", "common")
 
     def link(table: pa.Table) -> pa.Table:
         names = table["set"].to_numpy()

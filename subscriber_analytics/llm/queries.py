@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontamination, jaccard_join, language_id, language_model, token_counts
+from . import bpe, decontamination, embedding_join, jaccard_join, language_id, language_model, passage_dedup, secret_scan, substring_dedup, token_counts
 
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,36 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     count = token_counts.token_count(spark, vocabulary_path("word_bpe_49k.json"))
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count(F.col("text")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def credential_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of credentials in every document."""
+    found = secret_scan.find_secrets(corpus_table(spark, base_dir, "documents"))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(secret_scan.spell(known), 256).alias("base_sha256"),
+                        secret_scan.spell(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group embeddings of one label with a cosine of 0.98 or more, and keep one of each group."""
+    found = embedding_join.similar_vectors(corpus_table(spark, base_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of documents that repeat an earlier one, with their places."""
+    return passage_dedup.repeated_passages(corpus_table(spark, base_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that occur more than once, and what remains."""
+    found = substring_dedup.repeated_bytes(corpus_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform("spans", lambda s: s["end"]))
+    ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.octet_length("data").cast("long")))
+    kept = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")),
+                       lambda x: F.substring("data", x["a"].cast("int") + 1, (x["b"] - x["a"]).cast("int")))
+    whole = F.aggregate(kept, F.lit(b""), lambda a, part: F.concat(a, part))
+    return found.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2(F.when(F.size("spans") == 0, F.col("data")).otherwise(whole), 256).alias("kept_sha256"))

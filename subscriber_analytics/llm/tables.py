@@ -58,3 +58,17 @@ def without(df: DataFrame, gone: DataFrame, column: str) -> DataFrame:
     columns = [F.col(f"`{c}`") for c in df.columns]
     suspects = marked.where("_set").select(columns).join(gone.select(column).distinct(), column, "left_anti")
     return marked.where("not _set").select(columns).unionByName(suspects)
+
+
+def in_block_pairs(rows: DataFrame, groups: DataFrame, group: str, member: str, limit: int) -> DataFrame:
+    """Deal the rows of each group so that any two of them meet in a task of bounded size.
+
+    ``groups`` has ``group`` and its number of ``members``.  A group of up to
+    ``limit`` / 2 rows is one block.  A larger one is cut into more by the hash
+    of ``member``, and its rows are repeated for every pair of blocks.  Adds
+    ``own``, the row's block, and ``low`` and ``high``, the pair it is dealt to.
+    """
+    blocks = groups.select(group, F.ceil(F.col("members") * 2 / limit).cast("int").alias("blocks"))
+    return (rows.join(blocks, group).withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other"))
