@@ -35,7 +35,7 @@ def in_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def pack(values: np.ndarray) -> bytes:
     """Fixed-width numbers byte plane by byte plane: the planes of zeros vanish in the shuffle's compression."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, dtype: type) -> np.ndarray:
