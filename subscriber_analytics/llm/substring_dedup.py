@@ -12,6 +12,8 @@ Both countings go through ``exchange``, so no group of copies meets in a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,34 +85,32 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     blocks = in_blocks(texts)
 
+    def anchors(table: pa.Table) -> Iterator[tuple[_Anchors, np.ndarray]]:
+        """One piece of the texts at a time: its windows take many times the memory of its bytes."""
+        return ((_Anchors(data, offsets, size), offsets) for _, _, data, offsets in pieces(table["text"]))
+
+    def hashes(table: pa.Table) -> dict[int, np.ndarray]:
+        found = [(x.hashes.astype(np.uint64), x.contexts.astype(np.uint64)) for x, _ in anchors(table)]
+        return dict(zip((ANCHOR, CONTEXT), map(np.concatenate, zip(*found))))
+
     def lists(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        found = [_Anchors(data, offsets, size) for _, _, data, offsets in pieces(table["text"])]
-        result = {}
-        for kind, name in ((ANCHOR, "hashes"), (CONTEXT, "contexts")):
-            values = np.concatenate([getattr(x, name).astype(np.uint64) for x in found])
-            own = distinct(values)
-            result[kind] = own, tally(own, values)
-        return result
+        return {kind: (own := distinct(values), tally(own, values)) for kind, values in hashes(table).items()}
 
     def settle(table: pa.Table, counts: pa.Table) -> pa.Table:
         """Per text, windows known to be repeated, and those to count with their hashes."""
-        found = [(first, _Anchors(data, offsets, size), offsets) for first, _, data, offsets in pieces(table["text"])]
-        often = {}
-        for kind, name in ((ANCHOR, "hashes"), (CONTEXT, "contexts")):
-            index = numbered(np.concatenate([getattr(x, name).astype(np.uint64) for _, x, _ in found]))[1]
-            often[kind] = answers(counts, kind)[0][index]
+        often = {kind: answers(counts, kind)[0][numbered(values)[1]] for kind, values in hashes(table).items()}
         known, open_starts, open_hashes, at = [], [], [], 0
-        for _, x, offsets in found:
-            anchors, contexts = (often[k][at:at + len(x.at)] for k in (ANCHOR, CONTEXT))
+        for x, offsets in anchors(table):
+            alike, contexts = (often[k][at:at + len(x.at)] for k in (ANCHOR, CONTEXT))
             at += len(x.at)
             # Where the surroundings of an anchor differ, windows of all of them take part in the count.
-            sure, unsure = (contexts > 1)[x.anchor], (anchors > contexts)[x.anchor]
+            sure, unsure = (contexts > 1)[x.anchor], (alike > contexts)[x.anchor]
             for flags, starts in ((sure, known), (unsure, open_starts)):
                 chosen = x.windows[flags]
                 cuts = np.searchsorted(x.text[flags], np.arange(len(offsets)))
                 starts += [(chosen[a:b] - o).astype(np.int32) for a, b, o in zip(cuts, cuts[1:], offsets)]
-            hashes, cuts = x.hashed(x.windows[unsure]), np.searchsorted(x.text[unsure], np.arange(len(offsets)))
-            open_hashes += [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            hashed, cuts = x.hashed(x.windows[unsure]), np.searchsorted(x.text[unsure], np.arange(len(offsets)))
+            open_hashes += [hashed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         rows = [bool(len(a) or len(b)) for a, b in zip(known, open_starts)]
         result = pa.table([table["row"], pa.array([_ranges(x, size) for x in known], spans), pa.array([x.tobytes() for x in open_starts], pa.binary()),
                            pa.array(open_hashes, pa.binary()), table["block"], table["blocks"]],
