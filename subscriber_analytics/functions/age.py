@@ -14,8 +14,8 @@ FIRST_BAND_LABEL = "0 - 10"
 
 
 def customer_age(year: Column, as_of_year: int = DEFAULT_AS_OF_YEAR) -> Column:
-    """``as_of_year - year`` as an integer; year 0 gives ``as_of_year``."""
-    return (F.lit(as_of_year) - year).cast("int")
+    """``as_of_year - year`` as an integer; year 0 gives ``as_of_year``, and an age beyond 32 bits is null."""
+    return (F.lit(as_of_year) - year.cast("long")).try_cast("int")
 
 
 def age_segment(year: Column, as_of_year: int = DEFAULT_AS_OF_YEAR, width: int = 10) -> Column:

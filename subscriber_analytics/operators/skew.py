@@ -25,7 +25,7 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS)
     map-side, so only one small row per key and partition is shuffled.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
+    total = df.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col(key).isNotNull() & (F.col("_rows") * F.lit(max_hot_keys) > total)).select(key)
 
 
@@ -52,5 +52,8 @@ def left_join_unique(facts: DataFrame, dims: DataFrame | list[DataFrame], key: s
     hot = F.broadcast(hot_keys(facts, key, max_hot_keys))
     hot_part = chain(facts.join(hot, key, "left_semi"),
                      [F.broadcast(t.join(hot, key, "left_semi")) for t in tables])
-    cold_part = chain(facts.join(hot, key, "left_anti"), tables)
-    return hot_part.unionByName(cold_part)
+    cold_part = chain(facts.where(F.col(key).isNotNull()).join(hot, key, "left_anti"), tables)
+    # Null keys match nothing; joined by a shuffle they would all meet in one task.
+    nothing = {f.name: F.lit(None).cast(f.dataType) for t in tables for f in t.schema if f.name != key}
+    null_part = facts.where(F.col(key).isNull()).withColumns(nothing)
+    return hot_part.unionByName(cold_part).unionByName(null_part)

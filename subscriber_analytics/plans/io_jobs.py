@@ -60,7 +60,7 @@ def refresh_master_week(revenue: DataFrame, dims: DataFrame, master_path: str, w
     week's partition is replaced, so the refresh is idempotent.
     """
     rows = enrich_facts(revenue_week_slice(revenue, week), dims)
-    tables.replace_partitions(rows, master_path, ["week_number"])
+    tables.replace_week(rows, master_path, week)
 
 
 def master_week_refresh(spark: SparkSession, base_dir: str, week: int = schemas.FIRST_WEEK) -> DataFrame:

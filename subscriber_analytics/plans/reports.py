@@ -3,7 +3,7 @@
 Every function takes ``(spark, base_dir)``, builds the clean tables and the
 master table lazily from the extracts under ``base_dir`` and returns the
 report as a DataFrame.  To run many reports, store the master table once
-(:mod:`.tables_jobs`) and call the operators in
+(:mod:`.io_jobs`) and call the operators in
 :mod:`subscriber_analytics.operators.reports` on the stored table instead.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as r
+from ..operators.master import master_table
 from .inputs import Extracts
 
 
@@ -143,7 +144,9 @@ def os_by_age_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def master_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of rows of the master table (equal to the revenue facts)."""
-    return r.master_row_count(Extracts(spark, base_dir).master)
+    x = Extracts(spark, base_dir)
+    # Without the hot-key split, Spark sees that no joined column is used and drops both joins.
+    return r.master_row_count(master_table(x.revenue, x.crm_clean, x.device_clean, max_hot_keys=None))
 
 
 def approx_weekly_customers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import reports
@@ -35,6 +36,8 @@ def run_master_stream(spark: SparkSession, base_dir: str, enrich_rows: bool = Tr
     query = enrich.start_feed_stream(messages, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint",
                                      dims_table=dims_table)
     query.awaitTermination()
+    if dims_table is not None:
+        spark.sql(f"DROP TABLE {dims_table}")  # from the catalog; the files stay
     return f"{root}/table", f"{root}/quarantine"
 
 
@@ -89,5 +92,4 @@ def weekly_incremental_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{root}/delivered"
     while publish.deliver_next_week(revenue, out, log) is not None:
         pass
-    return spark.read.parquet(out).select(
-        F.col("step").cast("int"), "msisdn", F.col("week_number").cast("int"), "revenue_usd")
+    return tables.read_stored(spark, out, T.StructType([T.StructField("step", T.IntegerType()), *schemas.REVENUE]))

@@ -7,21 +7,23 @@ caller hands them.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from .sources.fs import mkdirs
+
 # Settings every job benefits from: adaptive execution re-plans joins and
-# coalesces small shuffle partitions at run time, and skew-join splitting is a
-# second line of defence behind the explicit hot-key split in operators.skew.
+# coalesces small shuffle partitions at run time.  Repeated fields of a message
+# that nobody reads are no reason to reject it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -71,6 +73,5 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    mkdirs(spark, path)
     return path

@@ -21,13 +21,15 @@ WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
 }
+# Values may hold line breaks, so a file is read by one task; written files are bounded for that.
+ROWS_PER_FILE = 1_000_000
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    "multiLine": "true",
 }
 
 
@@ -60,4 +62,5 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     single task, which suits modest tables only.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    rows = 0 if single_file else ROWS_PER_FILE
+    out.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows).csv(path)

@@ -77,6 +77,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_week(df: DataFrame, path: str, week: int) -> None:
+    """Make ``df`` the only rows of one week; with no rows, the week becomes empty."""
+    df.drop("week_number").write.mode("overwrite").parquet(f"{path.rstrip('/')}/week_number={week}")
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by :func:`store_table`, in ``schema``'s column order."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    """Read a table written by :func:`store_table`, in ``schema``'s column order.
+
+    The schema is declared, not read from the files, so a table without rows can be read too.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

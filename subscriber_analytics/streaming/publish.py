@@ -11,7 +11,7 @@ from ..functions.rows import row_json
 from ..operators.filters import revenue_week_slice
 from ..schemas import FINAL_WEEK, FIRST_WEEK
 from ..sources import fs
-from ..sources.tables import replace_partitions
+from ..sources.tables import replace_week
 
 
 @dataclass
@@ -84,6 +84,6 @@ def deliver_next_week(revenue: DataFrame, out_path: str, log: WeekLog, first_wee
         return None
     rows = revenue_week_slice(revenue, week).select(
         F.lit(week - first_week + 1).alias("step"), "msisdn", "week_number", "revenue_usd")
-    replace_partitions(rows, out_path, ["week_number"])
+    replace_week(rows, out_path, week)
     log.record(week)
     return week
