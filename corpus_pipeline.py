@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import bpe, decontamination, jaccard_join, language_id, secret_scan
 from subscriber_analytics.llm.queries import corpus_table, vocabulary_path
-from subscriber_analytics.llm.tables import store, without
+from subscriber_analytics.llm.tables import likely_members, store, without
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     """Replace credentials in the texts by a mark; all documents stay."""
     found = secret_scan.find_secrets(docs).where(F.size("spans") > 0)
     found = store(found.dropDuplicates(["doc_id"]), "redactions")
-    hit = docs.join(found, "doc_id").withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
+    likely, _ = likely_members(docs, found, "doc_id")
+    hit = likely.join(found, "doc_id").withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
     hit = hit.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return without(docs, found.select("doc_id"), "doc_id").unionByName(hit.select(docs.columns))
 

@@ -78,19 +78,31 @@ def corpus_counts(blocks: DataFrame, lists: Callable[[pa.Table], Lists]) -> Data
             distinct, index = numbered(np.concatenate(keys))
             totals = np.bincount(index, counts, len(distinct)).astype(np.uint32)
             known = (int(totals.sum(dtype=np.uint64)), int((totals > 0).sum()), int((totals == 1).sum()))
+            holder = np.repeat(own["block"].to_numpy(), [len(k) for k in keys]).astype(np.int32)
+            first = np.full(len(distinct), np.iinfo(np.int32).max, np.int32)
+            np.minimum.at(first, index, holder)
+            leads = (first[index] == holder).astype(np.uint8)
             ends = np.cumsum([len(k) for k in keys])
             for block, k, end in zip(own["block"].to_pylist(), keys, ends):
-                rows.append((block, table["part"][0].as_py(), int(kind), pack(totals[index[end - len(k):end]]), *known))
+                mine = slice(end - len(k), end)
+                rows.append((block, table["part"][0].as_py(), int(kind), pack(totals[index[mine]]), np.packbits(leads[mine]).tobytes(), *known))
         return pa.table(dict(zip(answered.names, zip(*rows))), answered)
 
     sent = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("kind", pa.int32()),
                       ("keys", pa.binary()), ("counts", pa.binary())])
-    answered = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("kind", pa.int32()), ("totals", pa.binary()),
+    answered = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("kind", pa.int32()), ("totals", pa.binary()), ("leads", pa.binary()),
                           ("mass", pa.int64()), ("distinct", pa.int64()), ("once", pa.int64())])
     return (blocks.groupBy("block")
             .applyInArrow(send, "part int, block int, kind int, keys binary, counts binary")
             .groupBy("part")
-            .applyInArrow(add, "block int, part int, kind int, totals binary, mass long, distinct long, once long"))
+            .applyInArrow(add, "block int, part int, kind int, totals binary, leads binary, mass long, distinct long, once long"))
+
+
+def leading(table: pa.Table, kind: int) -> np.ndarray:
+    """Whether the block is the first of all blocks that hold the hash, for each hash of its list of ``kind``."""
+    own = table.filter(pa.array(table["kind"].to_numpy() == kind)).sort_by("part")
+    return np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=len(totals.as_py()) // 4).astype(bool)
+                                                for bits, totals in zip(own["leads"], own["totals"]))])
 
 
 def answers(table: pa.Table, kind: int) -> tuple[np.ndarray, int, int, int]:

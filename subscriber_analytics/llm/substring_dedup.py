@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .exchange import answers, corpus_counts, in_blocks
-from .tables import store
+from .exchange import answers, corpus_counts, in_blocks, leading, pack, unpack
+from .tables import likely_members, store
 from .words import distinct, mix, numbered, pieces, rolling, span_hash, tally
 
 ANCHOR, CONTEXT = 0, 1
@@ -98,13 +98,17 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def settle(table: pa.Table, counts: pa.Table) -> pa.Table:
         """Per text, windows known to be repeated, and those to count with their hashes."""
-        often = {kind: answers(counts, kind)[0][numbered(values)[1]] for kind, values in hashes(table).items()}
+        index = {kind: numbered(values)[1] for kind, values in hashes(table).items()}
+        often = {kind: answers(counts, kind)[0][own] for kind, own in index.items()}
+        leads = np.zeros(len(index[CONTEXT]), bool)  # one anchor stands for all with the same surroundings
+        held, first = np.unique(index[CONTEXT], return_index=True)
+        leads[first] = leading(counts, CONTEXT)[held]
         known, open_starts, open_hashes, at = [], [], [], 0
         for x, offsets in anchors(table):
             alike, contexts = (often[k][at:at + len(x.at)] for k in (ANCHOR, CONTEXT))
-            at += len(x.at)
             # Where the surroundings of an anchor differ, windows of all of them take part in the count.
-            sure, unsure = (contexts > 1)[x.anchor], (alike > contexts)[x.anchor]
+            sure, unsure = (contexts > 1)[x.anchor], ((alike > contexts) & leads[at:at + len(x.at)])[x.anchor]
+            at += len(x.at)
             for flags, starts in ((sure, known), (unsure, open_starts)):
                 chosen = x.windows[flags]
                 cuts = np.searchsorted(x.text[flags], np.arange(len(offsets)))
@@ -112,7 +116,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             hashed, cuts = x.hashed(x.windows[unsure]), np.searchsorted(x.text[unsure], np.arange(len(offsets)))
             open_hashes += [hashed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         rows = [bool(len(a) or len(b)) for a, b in zip(known, open_starts)]
-        result = pa.table([table["row"], pa.array([_ranges(x, size) for x in known], spans), pa.array([x.tobytes() for x in open_starts], pa.binary()),
+        result = pa.table([table["row"], pa.array([_ranges(x, size) for x in known], spans), pa.array([pack(np.diff(x, prepend=np.int32(0))) for x in open_starts], pa.binary()),
                            pa.array(open_hashes, pa.binary()), table["block"], table["blocks"]],
                           names=["row", "spans", "starts", "hashes", "block", "blocks"])
         return result.filter(pa.array(rows))
@@ -129,7 +133,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         merged = []
         for ranges, starts, a, b in zip(table["spans"].to_pylist(), table["starts"].to_pylist(), cuts, cuts[1:]):
             found = []
-            more = _ranges(np.frombuffer(starts, np.int32)[often[a:b] > 1], size)
+            more = _ranges(np.cumsum(unpack(starts, np.int32))[often[a:b] > 1], size)
             for span in sorted(ranges + more, key=lambda s: s["start"]):
                 if found and span["start"] <= found[-1]["end"]:
                     found[-1]["end"] = max(found[-1]["end"], span["end"])
@@ -147,5 +151,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = store(edges.groupBy("block").cogroup(corpus_counts(edges, open_lists).groupBy("block")).applyInArrow(
         finish, f"row long, spans {span_type}").where(F.size("spans") > 0).dropDuplicates(["row"]), "repeats")
     rows = texts.select("key", F.xxhash64("key", "text").alias("row"), F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("data"))
-    return (rows.join(found, "row", "left")
-            .select(F.col("key").alias(id_col), "data", F.coalesce("spans", F.array().cast(span_type)).alias("spans")))
+    nothing = F.array().cast(span_type)
+    likely, others = likely_members(rows, found, "row")
+    return (likely.join(found, "row", "left").select("key", "data", F.coalesce("spans", nothing).alias("spans"))
+            .union(others.select("key", "data", nothing)).toDF(id_col, "data", "spans"))

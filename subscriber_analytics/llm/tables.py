@@ -43,21 +43,26 @@ def membership_array(bits: DataFrame) -> np.ndarray:
     return found
 
 
-def without(df: DataFrame, gone: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is not among the values of ``gone``.
+def likely_members(df: DataFrame, values: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose ``column`` may be among that of ``values``, and rows where it can't be.
 
-    Most rows pass by the bounded filter without a shuffle; only those whose
-    bit is set meet ``gone`` in a join.  Null values stay.
+    A bounded filter decides, so no row is shuffled, and only the first part
+    needs a join.  Null values go to the second part.
     """
     hashed = lambda c: F.pmod(F.xxhash64(F.col(f"`{c}`")), F.lit(FILTER_BITS))
-    bits = F.broadcast(membership_bits(gone.select(hashed(column))).toDF("_bucket", "_bits"))
+    bits = F.broadcast(membership_bits(values.select(hashed(column))).toDF("_bucket", "_bits"))
     marked = df.withColumn("_bit", hashed(column)).join(bits, (F.col("_bit") / _BUCKET_BITS).cast("int") == F.col("_bucket"), "left")
     at = F.pmod("_bit", F.lit(_BUCKET_BITS)).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = marked.withColumn("_set", F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False)))
+    marked = marked.withColumn("_set", F.coalesce((F.getbit(byte, at % 8) == 1) & F.col(f"`{column}`").isNotNull(), F.lit(False)))
     columns = [F.col(f"`{c}`") for c in df.columns]
-    suspects = marked.where("_set").select(columns).join(gone.select(column).distinct(), column, "left_anti")
-    return marked.where("not _set").select(columns).unionByName(suspects)
+    return marked.where("_set").select(columns), marked.where("not _set").select(columns)
+
+
+def without(df: DataFrame, gone: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is not among the values of ``gone``; null values stay."""
+    likely, others = likely_members(df, gone, column)
+    return others.unionByName(likely.join(gone.select(column).distinct(), column, "left_anti").select(df.columns))
 
 
 def in_block_pairs(rows: DataFrame, groups: DataFrame, group: str, member: str, limit: int) -> DataFrame:
