@@ -24,6 +24,8 @@ from .tables import likely_members, store
 from .words import distinct, mix, numbered, pieces, rolling, span_hash, tally
 
 ANCHOR, CONTEXT = 0, 1
+#: Bytes of text handled at once; their windows take about 150 times as much memory.
+PIECE = 1 << 18
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +89,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def anchors(table: pa.Table) -> Iterator[tuple[_Anchors, np.ndarray]]:
         """One piece of the texts at a time: its windows take many times the memory of its bytes."""
-        return ((_Anchors(data, offsets, size), offsets) for _, _, data, offsets in pieces(table["text"]))
+        return ((_Anchors(data, offsets, size), offsets) for _, _, data, offsets in pieces(table["text"], PIECE))
 
     def hashes(table: pa.Table) -> dict[int, np.ndarray]:
         found = [(x.hashes.astype(np.uint64), x.contexts.astype(np.uint64)) for x, _ in anchors(table)]
