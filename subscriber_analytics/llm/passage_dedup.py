@@ -22,20 +22,24 @@ MIN_WORDS = 20
 _ENDS = re.compile(r"(?<=\n)|(?<=[.!?])(?=\s)")
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("number", pa.int32()), ("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]))
     for batch in batches:
-        found = []
+        rows, found = [], []
         for text in batch["text"]:
-            units, at = [], 0
-            for part in _ENDS.split(text.as_py() or ""):
+            units, at, text = [], 0, text.as_py() or ""
+            rows.append(_digest(text))
+            for part in _ENDS.split(text):
                 words = part.lower().split()
                 if words:
-                    digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "replace")) - (1 << 63)
-                    units.append((len(units), digest, at, at + len(part), len(words)))
+                    units.append((len(units), _digest(" ".join(words)), at, at + len(part), len(words)))
                 at += len(part)
             found.append([dict(zip(("number", "digest", "start", "end", "words"), unit)) for unit in units])
-        yield pa.record_batch([batch["key"], pa.array(found, kind)], names=["key", "units"])
+        yield pa.record_batch([batch["key"], pa.array(rows, pa.int64()), pa.array(found, kind)], names=["key", "row", "units"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -49,8 +53,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     key_type = docs.schema[id_col].dataType.simpleString()
     units = store(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
-        _units, f"key {key_type}, units array<struct<number: int, digest: bigint, start: int, end: int, words: int>>"), "units")
-    units = units.select(F.xxhash64("key", "units").alias("row"), "key", F.inline("units"))
+        _units, f"key {key_type}, row long, units array<struct<number: int, digest: bigint, start: int, end: int, words: int>>"), "units")
+    units = units.select("row", "key", F.inline("units"))
     first = units.groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"), F.count("digest").alias("uses")).where("uses > 1")
     repeats = units.join(first.select("digest", "first"), "digest").where(~F.struct("key", "start").eqNullSafe(F.col("first")))
     # Consecutive repeats of a document differ from their rank by the same number.
