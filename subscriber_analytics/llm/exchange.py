@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .words import numbered
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 Lists = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
