@@ -48,9 +48,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add the token ids of each text, and whether they decode to the same text."""
-    encode, decode = bpe.byte_bpe(docs, vocabulary_path("byte_bpe_50k.json"))
-    with_ids = docs.withColumn("ids", encode(F.col("text")))
-    return with_ids.withColumn("exact", decode(F.col("ids")) == F.coalesce("text", F.lit("")))
+    coding = bpe.byte_bpe(docs, vocabulary_path("byte_bpe_50k.json"))
+    coded = docs.withColumn("coded", coding.round_trip(F.col("text")))
+    return coded.select(*docs.columns, "coded.ids", (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

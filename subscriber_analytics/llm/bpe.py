@@ -16,6 +16,7 @@ import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,15 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import store
+
 LEXICON_WORDS = 1 << 16
 #: Distinct chunks that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Texts that are handled at a time within a batch.
 TEXTS = 500
+#: Merge rules are found through a table of so many bits.
+_SLOT_BITS = 20
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -54,10 +59,25 @@ class Merges:
         order = np.argsort(keys)
         self.keys, self.rank = keys[order], order.astype(np.int64)
         self.made = np.array([ids[a + b] for a, b in pairs], np.int64)
+        places, slots = np.arange(len(keys), dtype=np.int32), self._slots(self.keys)
+        self.table = np.zeros(1 << _SLOT_BITS, np.int32)  # the rule of each slot, or -1 where several rules fall
+        self.table[slots] = places
+        self.table[slots[self.table[slots] != places]] = -1
         letters = byte_letters()
         self.first = np.array([ids[x] for x in letters], np.int64)
         self.last = np.array([ids[x + word_end] for x in letters], np.int64)
 
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key in the sorted ``self.keys`` if it is there, and any place if not."""
+        at = self.table[self._slots(keys)]
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(self.keys, keys[shared]), len(self.keys) - 1)
+        return at
+
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each non-empty word, as packed 32-bit numbers.
 
@@ -73,7 +93,7 @@ class Merges:
         finished = [(word[:0], tokens[:0])]
         while len(tokens):
             key = tokens[:-1] << 32 | tokens[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), none - 1)
+            at = self._find(key)
             rank = np.full(len(tokens), none)
             rank[:-1] = np.where((self.keys[at] == key) & (word[:-1] == word[1:]), self.rank[at], none)
             begins = np.flatnonzero(np.diff(word, prepend=-1))
@@ -190,6 +210,11 @@ def _stands_alone(chunk: str) -> bool:
     return not (chunk[-1:].isspace() or chunk[:1] == " " and chunk[1:2].isspace())
 
 
+def _is_word(chunk: str) -> bool:
+    """Whether ``chunk`` is one word of letters, as most are; the pattern leaves it whole."""
+    return chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())
+
+
 class Codec:
     """Encodes and decodes in one Python worker, remembering the chunks it met."""
 
@@ -205,16 +230,20 @@ class Codec:
         self.widths = np.array([len(x) for x in ordered], np.int64)
         self.begins = np.cumsum(self.widths) - self.widths
 
-    def _words(self, texts: list[str], special: dict[str, int]) -> list[bytes]:
-        """Token ids of each text, by the pattern, the lexicon, and merges for the words that it lacks."""
-        split = [special_split(text, special, self.split) for text in texts] if special else list(map(self.split, texts))
-        words = list(set().union(*split))
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, from the lexicon, and by merges for the words that it lacks."""
         spelt = [w.encode("utf-8", "replace") for w in words]
         ids = self.lexicon.find(spelt)
         unseen = [k for k, found in enumerate(ids) if found is None]
         for k, found in zip(unseen, self.merges.encode([spelt[k] for k in unseen])):
             ids[k] = found
-        known = dict(zip(words, ids)) | {x: np.int32(i).tobytes() for x, i in special.items()}
+        return ids
+
+    def _split_ids(self, texts: list[str], special: dict[str, int]) -> list[bytes]:
+        """Token ids of each text, which the pattern splits into words."""
+        split = [special_split(text, special, self.split) for text in texts] if special else list(map(self.split, texts))
+        words = list(set().union(*split))
+        known = dict(zip(words, self._ids(words))) | {x: np.int32(i).tobytes() for x, i in special.items()}
         return [b"".join(map(known.__getitem__, own)) for own in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -224,13 +253,16 @@ class Codec:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = set().union(*cut).difference(self.known)
+        words = list(filter(_is_word, new))
+        self.known |= zip(words, self._ids(words))
+        new.difference_update(words)
         alone = list(filter(_stands_alone, new))
         self.known |= dict.fromkeys(new)
-        self.known |= zip(alone, self._words(alone, special))
+        self.known |= zip(alone, self._split_ids(alone, special))
         found: list[bytes] = []
         for text, own in zip(texts, cut):
             ids = list(map(self.known.__getitem__, own))
-            found.append(self._words([text], special)[0] if None in ids or "\0" in text else b"".join(ids))
+            found.append(self._split_ids([text], special)[0] if None in ids or "\0" in text else b"".join(ids))
         return found
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
@@ -261,7 +293,11 @@ def _codec(vocabulary: str, lexicon: str) -> Codec:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", count: int = LEXICON_WORDS) -> list[str]:
-    """The ``count`` most frequent words of all texts, as the vocabulary's pattern splits them."""
+    """Up to ``count`` of the most frequent words of all texts, as the vocabulary's pattern splits them.
+
+    Words that are about as frequent (within 1%) are taken together or not at
+    all, and words that occur once are left out.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -276,17 +312,32 @@ def frequent_words(docs: DataFrame, text_col: str = "text", count: int = LEXICON
     def counted(chunks_seen: Counter) -> pa.RecordBatch:
         split, seen = regex.compile(PATTERN).findall, Counter()
         for chunk, n in chunks_seen.items():
-            for word in split(chunk):
+            for word in (chunk,) if _is_word(chunk) else split(chunk):
                 seen[word] += n
         return pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
 
-    words = (docs.select(F.col(text_col)).mapInArrow(tally, "word string, n long").where(F.length("word") < 64)
-             .groupBy("word").agg(F.sum("n").alias("n")))
-    return [row.word for row in words.orderBy(F.desc("n"), "word").limit(count).collect()]
+    words = store(docs.select(F.col(text_col)).mapInArrow(tally, "word string, n long").where(F.length("word") < 64)
+                  .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").withColumn("step", F.floor(F.log2("n") * 64)), "words")
+    chosen, least = 0, None  # a histogram finds the cut, so no more words than asked for reach the driver
+    for step, n in sorted(words.groupBy("step").count().collect(), reverse=True):
+        chosen += n
+        if chosen > count:
+            break
+        least = step
+    return [] if least is None else [row.word for row in words.where(F.col("step") >= least).select("word").collect()]
+
 
+class Coding(NamedTuple):
+    """Column functions between text and its token ids."""
 
-def byte_bpe(docs: DataFrame, vocabulary: str, text_col: str = "text") -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions ``(encode, decode)`` between text and its token ids.
+    encode: Callable[[Column], Column]
+    decode: Callable[[Column], Column]
+    #: From text to ``(ids, text)``, the ids and what they decode to; encodes each text once where both are wanted.
+    round_trip: Callable[[Column], Column]
+
+
+def byte_bpe(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Coding:
+    """Prepare encoding and decoding with a vocabulary for the texts of ``docs``.
 
     ``vocabulary`` is the path of a tokenizer file on the machine of the driver,
     which ships it to the executors.  ``docs`` supplies the frequent words of
@@ -302,20 +353,31 @@ def byte_bpe(docs: DataFrame, vocabulary: str, text_col: str = "text") -> tuple[
     context.addFile(lexicon)
     names = os.path.basename(vocabulary), os.path.basename(lexicon)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encoded(texts: pa.Array) -> pa.Array:
         codec, found = _codec(*names), []
         for at in range(0, len(texts), TEXTS):
             found += codec.encode([text or "" for text in texts[at:at + TEXTS].to_pylist()])
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    def decoded(ids: pa.Array) -> pa.Array:
         codec, found = _codec(*names), []
         for at in range(0, len(ids), TEXTS):
             own = ids[at:at + TEXTS]
             found += codec.decode(own.flatten().to_numpy(), own.value_lengths().fill_null(0).to_numpy())
         return pa.array(found, pa.string())
 
-    return encode, decode
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return encoded(texts)
+
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return decoded(ids)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoded(texts)
+        return pa.StructArray.from_arrays([ids, decoded(ids)], names=["ids", "text"])
+
+    return Coding(encode, decode, round_trip)

@@ -64,10 +64,10 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again."""
     docs = corpus_table(spark, base_dir, "documents")
-    encode, decode = bpe.byte_bpe(docs, vocabulary_path("byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coding = bpe.byte_bpe(docs, vocabulary_path("byte_bpe_50k.json"))
+    coded = docs.select("doc_id", coding.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.ids", "coded.text")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
