@@ -24,8 +24,8 @@ from .exchange import answers, corpus_counts, in_blocks
 from .tables import in_block_pairs, store
 from .words import NOT_SPACE, Words, distinct, mix, ngrams, numbered, pieces, tally
 
-#: Sets that one task of the trie join holds, two blocks of a large group together.
-TRIE_SETS = 4096
+#: N-grams of all sets that meet in one task of the trie join, two blocks of a large group together.
+TRIE_NGRAMS = 3 << 19
 
 
 def shingle_sets(texts: pa.ChunkedArray, n: int) -> list[np.ndarray]:
@@ -56,9 +56,9 @@ def trie_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.nd
     """
     count = len(sets)
     owner = np.repeat(np.arange(count), [len(s) for s in sets])
-    tokens, index, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    tokens, index = numbered(np.concatenate(sets))
     rank = np.empty(len(tokens), np.int64)
-    rank[np.argsort(-often, kind="stable")] = np.arange(len(tokens))
+    rank[np.argsort(-np.bincount(index), kind="stable")] = np.arange(len(tokens))
     index = rank[index]
     holders = owner[np.argsort(index, kind="stable")]
     begins = np.concatenate([[0], np.cumsum(np.bincount(index, minlength=len(tokens)))])
@@ -163,10 +163,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _trie_join(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the linked sets of every group."""
-    sizes = store(groups.groupBy("component").agg(F.count("node").alias("members")), "groups")
-    bins = int((sizes.agg(F.sum("members")).first()[0] or 0) * 2 // TRIE_SETS) + 1
-    members = sets.join(groups.withColumnRenamed("node", "set"), "set")
-    dealt = in_block_pairs(members, sizes, "component", "set", TRIE_SETS)
+    groups = groups.withColumnRenamed("node", "set")
+    sizes = store(groups.join(sets.select("set", "size"), "set").groupBy("component").agg(F.sum("size").alias("members")), "groups")
+    bins = int((sizes.agg(F.sum("members")).first()[0] or 0) * 2 // TRIE_NGRAMS) + 1
+    dealt = in_block_pairs(sets.join(groups, "set"), sizes, "component", "set", TRIE_NGRAMS)
     shared = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component"))
     dealt = dealt.select(shared.alias("task"), "blocks", "low", "high", "set", "size", "common")
 

@@ -68,8 +68,8 @@ def without(df: DataFrame, gone: DataFrame, column: str) -> DataFrame:
 def in_block_pairs(rows: DataFrame, groups: DataFrame, group: str, member: str, limit: int) -> DataFrame:
     """Deal the rows of each group so that any two of them meet in a task of bounded size.
 
-    ``groups`` has ``group`` and its number of ``members``.  A group of up to
-    ``limit`` / 2 rows is one block.  A larger one is cut into more by the hash
+    ``groups`` has ``group`` and its ``members``, their number or their size in
+    all.  A group of up to ``limit`` / 2 is one block.  A larger one is cut into more by the hash
     of ``member``, and its rows are repeated for every pair of blocks.  Adds
     ``own``, the row's block, and ``low`` and ``high``, the pair it is dealt to.
     """
