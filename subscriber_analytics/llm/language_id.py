@@ -2,8 +2,9 @@
 
 Every language gets a raw zstandard dictionary made of sample texts.  A text is
 compressed with each dictionary, and the language with the smallest result
-wins.  Two results that lie close together say little, so such a text can be
-rejected.
+wins.  A long text is compressed in pieces that each start afresh with the
+dictionary, so all its parts count alike.  Two results that lie close together
+say little, so such a text can be rejected.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 600
 DICTIONARY_BYTES = 64_000
+#: A piece and the dictionary together fit the compressor's window of 128 KB.
+PIECE_BYTES = 32_000
 #: Results that differ by less than this share of the second-best are too close to call.
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
@@ -71,11 +74,15 @@ def language_of(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
             compressors[lang] = zstandard.ZstdCompressor(dict_data=own, compression_params=matching)
         return compressors[lang]
 
+    def size(lang: str, pieces: list[bytes]) -> int:
+        return sum(len(compressor(lang).compress(piece)) for piece in pieces)
+
     def classify(text: str | None) -> dict:
         if not dictionaries or text is None or not any(map(str.isalpha, text)):
             return {"lang": UNKNOWN, "score": 0.0, "rejected": True}
         letters = _letters(text)
-        sizes = sorted((len(compressor(lang).compress(letters)), lang) for lang in dictionaries)
+        pieces = [letters[at:at + PIECE_BYTES] for at in range(0, len(letters), PIECE_BYTES)]
+        sizes = sorted((size(lang, pieces), lang) for lang in dictionaries)
         score = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
         return {"lang": sizes[0][1], "score": score, "rejected": score < MIN_MARGIN}
 
