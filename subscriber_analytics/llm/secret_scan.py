@@ -109,9 +109,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = store(found.select("key", "known", judged.alias("runs")), "secrets")
 
     # The p-values are counted in steps of a tenth of their logarithm, so the cut needs no sorting of all runs.
-    steps = found.select(F.explode("runs.is").alias("is")).groupBy(F.floor(F.col("is.log_p") * 10).alias("step")).agg(
+    # Runs below e^-700 share the lowest step, which bounds the number of steps.
+    steps = found.select(F.explode("runs.is").alias("is")).groupBy(F.greatest(F.floor(F.col("is.log_p") * 10), F.lit(-7000)).alias("step")).agg(
         F.count("is").alias("runs"), F.count_if("is.random").alias("random"))
-    counts = sorted((r.step, r.runs, r.random) for r in steps.where("step >= -7000").collect())
+    counts = sorted((r.step, r.runs, r.random) for r in steps.collect())
     total, below, cut = sum(r[1] for r in counts), 0, -math.inf
     for step, _, random in counts:
         below += random
