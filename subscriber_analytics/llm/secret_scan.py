@@ -6,11 +6,13 @@ base32 or base64) fixes the alphabet, and three tests compare the characters
 with random ones: chi-squared for equal frequencies, the number of runs above
 and below the middle of the alphabet, and the correlation of neighbours.
 
-A run that passes could still be a chance word.  Words repeat letters, which
-raises their chi-squared value with their length; the probability that a word
-of the same length looks as even as the run is its p-value.  Short runs can't
-get a small one.  Over all runs of the corpus, the p-values are cut so that an
-expected share of at most ``FALSE_SHARE`` of the reported runs are words.
+A run that passes could still be an ordinary one, made of words and numbers.
+How likely ordinary text spells such a run, over how likely random characters of
+its encoding do, bounds its p-value: ordinary text makes a ratio below x with a
+chance of at most x.  So an even mix of letters and digits gives away a key in
+hexadecimal, and a plain number or a word in capitals is not taken for one.  In
+each encoding the p-values are cut so that an expected share of at most
+``FALSE_SHARE`` of the reported runs are ordinary.
 """
 
 from __future__ import annotations
@@ -31,8 +33,11 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.01
 #: Each randomness test rejects a truly random run with a chance of about one in a thousand.
 MOST_SIGMAS = 3.3
-#: Sums of squares and of cubes of the letter frequencies of ordinary words.
-SQUARES, CUBES = 0.065, 0.0055
+#: Frequencies of the letters A to Z in ordinary words, in thousandths, over Latin-script languages.
+LETTERS = (80, 15, 30, 42, 135, 17, 20, 45, 72, 3, 10, 42, 27, 75, 68, 22, 4, 65, 66, 76, 36, 13, 16, 2, 12, 6)
+#: How often an ordinary character is followed by one of another sort: capitals, small letters, digits and signs.
+SWITCHES = 0.2
+_SORTS = "[A-Z]+|[a-z]+|[0-9]+|[+/_-]+"
 _DIGITS = "0123456789abcdef"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -57,13 +62,14 @@ def _matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
 
 
 def _randomness(word: Column) -> Column:
-    """``(random, log_p)`` of an encoded run: whether it passes the three tests, and its p-value as a word."""
+    """``(encoding, random, log_p)`` of an encoded run: whether it passes the three tests, and its p-value as an ordinary run."""
     kind = F.when(word.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 0).when(word.rlike("^[A-Z2-7]+$"), 1).otherwise(2)
     alphabet = F.element_at(F.array(F.lit(_DIGITS), F.lit(_BASE32), F.lit(_BASE64)), kind + 1)
     spelt = F.when(kind == 0, F.lower(word)).otherwise(F.translate(word, "-_", "+/"))
     facts = F.struct(F.length(word).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
                      F.transform(F.split(alphabet, "(?!^)"), lambda c: F.length(spelt) - F.length(F.replace(spelt, c))).alias("counts"),
-                     F.transform(F.split(spelt, "(?!^)"), lambda c: (F.position(c, alphabet) - 1).cast("double")).alias("places"))
+                     F.transform(F.split(spelt, "(?!^)"), lambda c: (F.position(c, alphabet) - 1).cast("double")).alias("places"),
+                     kind.alias("encoding"), _log_ordinary(word).alias("ordinary"))
     return F.element_at(F.transform(F.array(facts), _tests), 1)
 
 
@@ -78,16 +84,16 @@ def _tests(x: Column) -> Column:
     runs = (total(pairs, lambda p: F.when(p["a"] * p["b"] < 0, 1.0).otherwise(0.0)) - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
     serial = total(pairs, lambda p: p["a"] * p["b"]) / (F.sqrt(n - 1) * (k * k - 1) / 12)
     passes = F.greatest(even, F.abs(runs), F.abs(serial)) < MOST_SIGMAS
-    expected = k * (1 + (n - 1) * SQUARES) - n
-    spread = k / n * F.sqrt(2 * n * (n - 1) * (SQUARES - SQUARES ** 2 + 2 * (n - 2) * (CUBES - SQUARES ** 2)))
-    return F.struct(passes.alias("random"), _log_p((chi - expected) / spread).alias("log_p"))
+    return F.struct(x["encoding"].alias("encoding"), passes.alias("random"), F.least(x["ordinary"] + n * F.log(k), F.lit(0.0)).alias("log_p"))
 
 
-def _log_p(z: Column) -> Column:
-    """Natural logarithm of the chance that a standard normal value lies below ``z``; 0 for ``z`` above 0."""
-    x = F.greatest(-z, F.lit(0.0))
-    tail = -x * x / 2 - F.log(math.sqrt(2 * math.pi) * (0.661 * x + 0.339 * F.sqrt(x * x + 5.51)))
-    return F.when(z >= 0, F.lit(0.0)).otherwise(tail)
+def _log_ordinary(word: Column) -> Column:
+    """Natural logarithm of the chance that ordinary text spells ``word``, given its length."""
+    logs = F.array(*(F.lit(math.log(share)) for share in [*(n / 1000 for n in LETTERS)] * 2 + [1 / 10] * 10 + [1 / 2] * 2))
+    spelt = F.split(F.translate(word, "-_", "+/"), "(?!^)")
+    within = F.aggregate(spelt, F.lit(0.0), lambda a, c: a + F.element_at(logs, F.position(c, F.lit(_BASE64))))
+    parts = F.regexp_count(word, F.lit(_SORTS))
+    return within - math.log(4) + (parts - 1) * math.log(SWITCHES / 3) + (F.length(word) - parts) * math.log(1 - SWITCHES)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_share: float = FALSE_SHARE) -> DataFrame:
@@ -110,15 +116,18 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # The p-values are counted in steps of a tenth of their logarithm, so the cut needs no sorting of all runs.
     # Runs below e^-700 share the lowest step, which bounds the number of steps.
-    steps = found.select(F.explode("runs.is").alias("is")).groupBy(F.greatest(F.floor(F.col("is.log_p") * 10), F.lit(-7000)).alias("step")).agg(
+    steps = found.select(F.explode("runs.is").alias("is")).groupBy(
+        F.col("is.encoding").alias("encoding"), F.greatest(F.floor(F.col("is.log_p") * 10), F.lit(-7000)).alias("step")).agg(
         F.count("is").alias("runs"), F.count_if("is.random").alias("random"))
-    counts = sorted((r.step, r.runs, r.random) for r in steps.collect())
-    total, below, cut = sum(r[1] for r in counts), 0, -math.inf
-    for step, _, random in counts:
-        below += random
-        if below and total * math.exp((step + 1) / 10) <= false_share * below:
-            cut = (step + 1) / 10
-    added = F.transform(F.filter("runs", lambda r: r["is"]["random"] & (r["is"]["log_p"] < F.lit(cut))), lambda r: r["span"])
+    counts = sorted((r.step, r.encoding, r.runs, r.random) for r in steps.collect())
+    # An ordinary run may happen to fit any encoding, so all runs count as tried for each.
+    total, below, cuts = sum(r[2] for r in counts), [0] * 3, [-math.inf] * 3
+    for step, encoding, _, random in counts:
+        below[encoding] += random
+        if below[encoding] and total * math.exp((step + 1) / 10) <= false_share * below[encoding]:
+            cuts[encoding] = (step + 1) / 10
+    cut = lambda r: F.element_at(F.array(*map(F.lit, cuts)), r["is"]["encoding"] + 1)
+    added = F.transform(F.filter("runs", lambda r: r["is"]["random"] & (r["is"]["log_p"] < cut(r))), lambda r: r["span"])
     return found.select(F.col("key").alias(id_col), F.array_sort(F.concat("known", added)).alias("spans"))
 
 
