@@ -39,7 +39,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     units.append((len(units), _digest(" ".join(words)), at, at + len(part), len(words)))
                 at += len(part)
             found.append([dict(zip(("number", "digest", "start", "end", "words"), unit)) for unit in units])
-        yield pa.record_batch([batch["key"], pa.array(rows, pa.int64()), pa.array(found, kind)], names=["key", "row", "units"])
+        yield pa.record_batch([batch["key"], pa.array(rows, pa.int64()), batch["copy"], pa.array(found, kind)], names=["key", "row", "copy", "units"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -47,26 +47,31 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     original text, ``n_words``, and ``first_ids``, the documents that keep the earliest occurrences.
 
     Documents that repeat nothing have no row; the first occurrence stays.  A
-    null or empty text has no units.  Of rows that share an id, all but one
-    count as repeating it.  Rows without an id come first in the ranking.  Other
-    columns are ignored.
+    null or empty text has no units.  Rows that share an id count as documents
+    of their own, so of repeated rows all but one are reported.  Rows without an
+    id come first in the ranking.  Other columns are ignored.
     """
     key_type = docs.schema[id_col].dataType.simpleString()
-    units = store(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
-        _units, f"key {key_type}, row long, units array<struct<number: int, digest: bigint, start: int, end: int, words: int>>"), "units")
-    units = units.select("row", "key", F.inline("units"))
-    first = units.groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"), F.count("digest").alias("uses")).where("uses > 1")
-    repeats = units.join(first.select("digest", "first"), "digest").where(~F.struct("key", "start").eqNullSafe(F.col("first")))
+    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("copy"))
+    units = store(texts.mapInArrow(
+        _units, f"key {key_type}, row long, copy long, units array<struct<number: int, digest: bigint, start: int, end: int, words: int>>"), "units")
+    units = units.select("row", "key", "copy", F.inline("units"))
+    place = F.struct("key", "row", "copy", "start")
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("digest").alias("uses")).where("uses > 1")
+    repeats = units.join(first.select("digest", "first"), "digest").where(~place.eqNullSafe(F.col("first")))
     # Consecutive repeats of a document differ from their rank by the same number.
-    run = F.col("number") - F.row_number().over(Window.partitionBy("key", "row").orderBy("number"))
-    runs = repeats.withColumn("run", run).groupBy("key", "row", "run").agg(
+    run = F.col("number") - F.row_number().over(Window.partitionBy("copy").orderBy("number"))
+    runs = repeats.withColumn("run", run).groupBy("copy", "key", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
         F.array_sort(F.collect_set("first.key")).alias("first_ids"))
     return runs.where(F.col("n_words") >= min_words).select(F.col("key").alias(id_col), "start", "end", "n_words", "first_ids")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Cut ``passages``, as :func:`repeated_passages` returns them, from the texts of ``docs``."""
+    """Cut ``passages``, as :func:`repeated_passages` returns them, from the texts of ``docs``.
+
+    Ids must be unique here, since a passage is cut from every row of its id.
+    """
     spans = passages.groupBy(id_col).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     text = F.col(text_col)
     start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
