@@ -4,6 +4,8 @@
 ``STAGES`` in order.  A stage takes ``(spark, docs, base_dir)``.  Every result is
 written to shared storage and read back, so a stage never repeats earlier work.
 All stages but the last return the columns of ``documents``.
+
+Ids may be missing or repeated, so decisions about rows go by a key of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import bpe, decontamination, jaccard_join, language_id, secret_scan
 from subscriber_analytics.llm.queries import corpus_table, vocabulary_path
-from subscriber_analytics.llm.tables import likely_members, store, without
+from subscriber_analytics.llm.tables import likely_members, store, with_row_key, without
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -23,27 +25,31 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = jaccard_join.similar_documents(docs)
-    copies = store(groups.where("doc_id != component_id").select("doc_id"), "copies")
-    return without(docs, copies, "doc_id")
+    """Keep one row of every group of near duplicates: the first with the smallest id, or without any id the first."""
+    rows = with_row_key(docs)
+    groups = store(jaccard_join.similar_documents(rows, "row_key").select("row_key", "component_id"), "groups")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    copies = store(groups.join(kept, "row_key", "left_anti").select("row_key"), "copies")
+    return without(rows, copies, "row_key").select(docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.benchmark_passages(docs, corpus_table(spark, base_dir, "benchmark"))
-    leaks = store(found.where("n_hit > 0").select("doc_id"), "leaks")
-    return without(docs, leaks, "doc_id")
+    rows = with_row_key(docs)
+    found = decontamination.benchmark_passages(rows, corpus_table(spark, base_dir, "benchmark"), "row_key")
+    leaks = store(found.where("n_hit > 0").select("row_key"), "leaks")
+    return without(rows, leaks, "row_key").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; all documents stay."""
-    found = secret_scan.find_secrets(docs).where(F.size("spans") > 0)
-    found = store(found.dropDuplicates(["doc_id"]), "redactions")
-    likely, _ = likely_members(docs, found, "doc_id")
-    hit = likely.join(found, "doc_id").withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
+    rows = with_row_key(docs)
+    found = store(secret_scan.find_secrets(rows, "row_key").where(F.size("spans") > 0), "redactions")
+    likely, _ = likely_members(rows, found, "row_key")
+    hit = likely.join(found, "row_key").withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
     hit = hit.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return without(docs, found.select("doc_id"), "doc_id").unionByName(hit.select(docs.columns))
+    return without(rows, found.select("row_key"), "row_key").select(docs.columns).unionByName(hit.select(docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``row_key``, unique for each row, and store the result, so that the keys stay the same in every use."""
+    return store(df.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
 def membership_bits(bits: DataFrame) -> DataFrame:
     """Set each of the given bits (a column of longs below ``FILTER_BITS``).
 
