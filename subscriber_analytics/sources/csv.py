@@ -3,6 +3,10 @@
 Writers keep leading and trailing spaces, escape quotes by doubling them and
 write a header in every part file.  Readers keep spaces too.  Null and empty
 strings are both written as an empty field, so both read back as null.
+
+Values may hold line breaks, so readers give each file to one task.  Where no
+value has any, ``multiline=False`` splits large files among tasks.  Large
+extracts with line breaks in values are best delivered as many part files.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
 }
-# Values may hold line breaks, so a file is read by one task; written files are bounded for that.
+# A file is read by one task unless the reader is told otherwise; written files are bounded for that.
 ROWS_PER_FILE = 1_000_000
 READ_OPTIONS = {
     "header": "true",
@@ -29,29 +33,28 @@ READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV with a header and types inferred from the whole file.
 
     A missing path raises instead of yielding an empty table.
     """
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**READ_OPTIONS, multiLine=multiline, inferSchema=True).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV with a header, every column as a string."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path)
 
 
-def read_revenue_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_revenue_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read the revenue CSV, taking columns by name in any order and case, and cast them.
 
     Raises ``ValueError`` when a required column is missing.
     """
-    return conform(read_csv_strings(spark, path), schemas.REVENUE, what=path)
+    return conform(read_csv_strings(spark, path, multiline), schemas.REVENUE, what=path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:

@@ -56,6 +56,19 @@ def test_revenue_csv_columns_by_name(spark, tmp_path):
         csv.read_revenue_csv(spark, missing)
 
 
+def test_large_csv_file_is_split_among_tasks(spark, tmp_path):
+    path = str(tmp_path / "large")
+    csv.write_csv(spark.range(200_000).selectExpr("id", "concat(' v', id) AS name"), path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        whole, split = csv.read_csv_inferred(spark, path), csv.read_csv_inferred(spark, path, multiline=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert split.schema == whole.schema and split.count() == 200_000 and split.exceptAll(whole).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_inferred_scan_fails_on_missing_path(spark, tmp_path):
     with pytest.raises(AnalysisException):
         csv.read_csv_inferred(spark, str(tmp_path / "absent.csv"))
