@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontamination, embedding_join, jaccard_join, language_id, language_model, passage_dedup, secret_scan, substring_dedup, token_counts
+from . import (bpe, decontamination, embedding_join, fill_in_middle, jaccard_join, language_id, language_model, line_dedup, passage_dedup, periodic_runs,
+               secret_scan, substring_dedup, token_counts)
 
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -109,3 +110,29 @@ def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
     whole = F.aggregate(kept, F.lit(b""), lambda a, part: F.concat(a, part))
     return found.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2(F.when(F.size("spans") == 0, F.col("data")).otherwise(whole), 256).alias("kept_sha256"))
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document, the longest of them, and what is left of the text without the repeats."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    rank = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    longest = found.withColumn("longest", F.array_max(rank))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    spelt = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return longest.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"),
+                          period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                          F.sha2(F.concat_ws("", F.transform(spelt, lambda x: F.concat(x, F.lit("\n")))), 256).alias("runs_sha256"),
+                          F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def texts_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of every document without the lines that ten or more documents have."""
+    found = line_dedup.drop_shared_lines(corpus_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filled_in_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged to train filling in a middle, and the text restored from that."""
+    made = fill_in_middle.fill_in_middle(corpus_table(spark, base_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
