@@ -37,17 +37,18 @@ def subscriber_dimensions(crm_clean: DataFrame, device_clean: DataFrame) -> Data
 
 
 def enrich_facts(facts: DataFrame, dims: DataFrame | list[DataFrame],
-                 max_hot_keys: int | None = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                 max_hot_keys: int | None = DEFAULT_MAX_HOT_KEYS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach dimension attributes to each fact; unmatched string attributes become 'NA'.
 
     ``dims`` is one table or several, each with one row per msisdn.  A null
     msisdn matches nothing.  ``year_of_birth`` stays null when no CRM row
-    matched.  Row count and revenue per week are those of ``facts``.
+    matched.  Row count and revenue per week are those of ``facts``.  Further
+    columns of ``facts`` to ``keep`` come first.
     """
-    joined = left_join_unique(facts.select(*[f.name for f in schemas.REVENUE.fields]), dims, "msisdn",
+    joined = left_join_unique(facts.select(*keep, *[f.name for f in schemas.REVENUE.fields]), dims, "msisdn",
                               max_hot_keys)
     return joined.select(
-        *[F.col(c) for c in ("msisdn", "week_number", "revenue_usd")],
+        *[F.col(c) for c in (*keep, "msisdn", "week_number", "revenue_usd")],
         *[F.coalesce(F.col(c), F.lit(schemas.NO_MATCH)).alias(c) if c in schemas.MASTER_STRING_ATTRIBUTES
           else F.col(c) for c in schemas.MASTER_COLUMNS[3:]],
     )

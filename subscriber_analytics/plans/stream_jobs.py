@@ -21,10 +21,14 @@ from ..sources import tables
 from ..streaming import enrich, publish
 from ..streaming.topic import captured_topic, read_topic_stream
 from .inputs import Extracts
+from .reference_sql import CRM_PREPARED_CTE, DEVICE_CLEAN_CTE, FEED_CHECKED_CTE
 
 
-def run_master_stream(spark: SparkSession, base_dir: str, enrich_rows: bool = True) -> tuple[str, str]:
-    """Run the topic stream into a fresh master (or facts) table; returns (table, quarantine) paths."""
+def run_master_stream(spark: SparkSession, base_dir: str, enrich_rows: bool = True, streams: int = 1) -> tuple[str, str]:
+    """Run the topic stream into a fresh master (or facts) table; returns (table, quarantine) paths.
+
+    Each of several ``streams`` reads the whole topic into the same table, with a checkpoint of its own.
+    """
     root = new_work_dir(spark, "stream")
     dims_table = None
     if enrich_rows:
@@ -32,10 +36,11 @@ def run_master_stream(spark: SparkSession, base_dir: str, enrich_rows: bool = Tr
         name = "subscriber_dimensions_" + root.rsplit("-", 1)[-1]
         dims_table = enrich.store_dimension_table(
             subscriber_dimensions(x.crm_clean, x.device_clean), f"{root}/dimensions", name)
-    messages = read_topic_stream(spark, captured_topic(base_dir))
-    query = enrich.start_feed_stream(messages, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint",
-                                     dims_table=dims_table)
-    query.awaitTermination()
+    for number in range(streams):
+        messages = read_topic_stream(spark, captured_topic(base_dir))
+        query = enrich.start_feed_stream(messages, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint-{number}",
+                                         dims_table=dims_table)
+        query.awaitTermination()
     if dims_table is not None:
         spark.sql(f"DROP TABLE {dims_table}")  # from the catalog; the files stay
     return f"{root}/table", f"{root}/quarantine"
@@ -47,6 +52,23 @@ def stream_enrich_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.read_stream_master(spark, table)
 
 
+def stream_master_upkeep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the whole topic twice, the second time with a new checkpoint, merge the table's small files, and read it back."""
+    path, _ = run_master_stream(spark, base_dir, streams=2)
+    table = enrich.stream_master(spark, path)
+    table.merge_small_files()
+    return table.rows()
+
+
+STREAM_MASTER_UPKEEP_SQL = f"""
+WITH {FEED_CHECKED_CTE},{CRM_PREPARED_CTE},{DEVICE_CLEAN_CTE}
+SELECT v.topic, v."partition", v."offset", v.msisdn, v.week_number, v.revenue_usd, coalesce(c.GENDER, 'NA') AS gender, c.YEAR_OF_BIRTH AS year_of_birth,
+    coalesce(c.SYSTEM_STATUS, 'NA') AS system_status, coalesce(c.MOBILE_TYPE, 'NA') AS mobile_type, coalesce(c.VALUE_SEGMENT, 'NA') AS value_segment,
+    coalesce(d.IMEI_TAC, 'NA') AS imei_tac, coalesce(d.BRAND_NAME, 'NA') AS brand_name, coalesce(d.MODEL_NAME, 'NA') AS model_name,
+    coalesce(d.OS_NAME, 'NA') AS os_name, coalesce(d.OS_VENDOR, 'NA') AS os_vendor
+FROM feed_valid v LEFT JOIN crm_clean c ON v.msisdn = c.MSISDN LEFT JOIN device_clean d ON v.msisdn = d.MSISDN"""
+
+
 def stream_weekly_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per week over all valid messages: messages, exact revenue sum and distinct subscribers."""
     table, _ = run_master_stream(spark, base_dir, enrich_rows=False)

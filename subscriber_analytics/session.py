@@ -15,15 +15,13 @@ from pyspark.sql import SparkSession
 from .sources.fs import mkdirs
 
 # Settings every job benefits from: adaptive execution re-plans joins and
-# coalesces small shuffle partitions at run time.  Repeated fields of a message
-# that nobody reads are no reason to reject it.
+# coalesces small shuffle partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

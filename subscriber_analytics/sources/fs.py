@@ -7,6 +7,8 @@ they created themselves in the same run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +72,35 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder`` that hold data."""
+    fs, p = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file as a whole."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file, which appears with all its text or not at all; an existing one is an error."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not fs.rename(draft, p):
+        raise FileExistsError(path)

@@ -12,8 +12,6 @@ from subscriber_analytics.operators.skew import left_join_unique
 from subscriber_analytics.plans import io_jobs, stream_jobs, views
 from subscriber_analytics.plans.inputs import Extracts
 from subscriber_analytics.sources import csv, tables
-from subscriber_analytics.streaming import enrich
-from subscriber_analytics.streaming.topic import TopicSource, read_topic_stream
 
 
 @pytest.fixture(scope="module")
@@ -37,23 +35,6 @@ def test_views_without_rows(spark, without_revenue):
     views.report_views(spark, without_revenue).collect()
 
 
-def test_second_stream_keeps_the_first(spark, sf_small, tmp_path):
-    """Half of the topic each, with a checkpoint of its own, into one table; then the small files are merged."""
-    topic = Extracts(spark, sf_small).feed
-    table, quarantine, merged = (str(tmp_path / n) for n in ("table", "quarantine", "merged"))
-    for half in (0, 1):
-        source = str(tmp_path / f"topic{half}")
-        topic.where(F.col("offset") % 2 == half).write.parquet(source)
-        enrich.start_feed_stream(read_topic_stream(spark, TopicSource("parquet", source)), table, quarantine,
-                                 str(tmp_path / f"checkpoint{half}")).awaitTermination()
-    valid = feed.feed_decode(topic)
-    assert enrich.read_stream_facts(spark, table).exceptAll(valid).count() == 0
-    assert enrich.read_stream_facts(spark, table).count() == valid.count()
-    enrich.merge_batches(spark, table, merged)
-    assert enrich.read_stream_facts(spark, merged).exceptAll(valid).count() == 0
-    assert enrich.read_stream_facts(spark, merged).count() == valid.count()
-
-
 def test_refreshed_week_can_become_empty(spark, sf_small, tmp_path):
     x, path = Extracts(spark, sf_small), str(tmp_path / "master")
     io_jobs.store_master_table(x, path)
@@ -78,6 +59,20 @@ def test_messages_with_white_space_around_them(spark):
     assert feed.feed_decode(spark.createDataFrame(rows, schemas.FEED)).count() == 4
 
 
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_messages_that_repeat_a_field(spark, allowed):
+    """Made-up messages; a session may or may not accept repeated fields by itself."""
+    values = ['{"note":1,"msisdn":"a","week_number":22,"revenue_usd":1.5,"note":2}', '{"week_number":"22","note":1,"note":2}', '{"week_number":22,"x":1,"x":2',
+              '{"week_number":22,"x":1,"x":2} {}', '{"week_number":23,"msisdn":null,"x":{"y":1,"y":2}}', '[{"week_number":22,"x":1,"x":2}]']
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+    try:
+        rows = feed.with_checks(spark.createDataFrame([("t", 0, i, None, v) for i, v in enumerate(values)], schemas.FEED)).orderBy("offset").collect()
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert [r.reason for r in rows] == [None, "bad_week", "not_json", "not_json", None, "not_json"]
+    assert (rows[0].msisdn, rows[0].week_number, str(rows[0].revenue_usd)) == ("a", 22, "1.500000") and rows[4].week_number == 23
+
+
 def test_null_keys_join_nothing(spark):
     facts = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3), (None, 4)], "k string, n int")
     names = spark.createDataFrame([("a", "x"), (None, "never")], "k string, name string")
