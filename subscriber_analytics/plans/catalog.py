@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from . import cleaning_jobs, feed_jobs, io_jobs, reports, stream_jobs, views
+from . import cleaning_jobs, feed_jobs, io_jobs, reports, stream_jobs, subscriber_jobs, upkeep_jobs, views
 
-_MODULES = (cleaning_jobs, io_jobs, feed_jobs, stream_jobs, views, reports)
+_MODULES = (cleaning_jobs, io_jobs, feed_jobs, stream_jobs, subscriber_jobs, upkeep_jobs, views, reports)
 
 _NAMES = [
     # cleaning steps and the clean tables

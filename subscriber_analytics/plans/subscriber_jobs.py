@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import subscribers
+from ..operators import churn, subscribers
 from ..operators.filters import closed_weeks
-from ..operators.master import subscriber_dimensions
+from ..operators.master import crm_dimension, subscriber_dimensions
 from ..session import new_work_dir
 from ..sources import tables
 from .inputs import Extracts
@@ -32,6 +32,12 @@ def subscriber_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_stored(spark, path, profile.schema)
 
 
+def churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance of leaving within four weeks for every subscriber billed in week 31."""
+    x = Extracts(spark, base_dir)
+    return churn.churn_scores(x.revenue, crm_dimension(x.crm_clean))
+
+
 WEEKLY_REVENUE_MOVEMENT_SQL = """
 WITH kept AS (
     SELECT * FROM revenue_raw WHERE week_number < (SELECT max(week_number) FROM revenue_raw) OR week_number = 35

@@ -96,7 +96,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         raise FileExistsError(path)
-    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    folder, _, name = path.rpartition("/")
+    _, draft = _fs(spark, f"{folder}/_{name}-{uuid.uuid4().hex[:12]}")  # readers skip names that begin like this
     stream = fs.create(draft, False)
     try:
         stream.write(text.encode())
