@@ -15,7 +15,7 @@ import os
 import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ from .tables import store
 LEXICON_WORDS = 1 << 16
 #: Distinct chunks that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Chunks whose token ids a worker keeps from task to task, about 30 MB.
+KNOWN_CHUNKS = 160_000
 #: Texts that are handled at a time within a batch.
 TEXTS = 500
 #: Merge rules are found through a table of so many bits.
@@ -250,8 +252,8 @@ class Codec:
         """Token ids of each text, as packed 32-bit numbers."""
         special = {x: i for x, i in self.merges.special.items() if any(x in text for text in texts)}
         cut = [chunks(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > KNOWN_CHUNKS:  # those met first are the most frequent
+            self.known = dict(islice(self.known.items(), KNOWN_CHUNKS // 2))
         new = set().union(*cut).difference(self.known)
         words = list(filter(_is_word, new))
         self.known |= zip(words, self._ids(words))
