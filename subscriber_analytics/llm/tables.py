@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +29,27 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``row_key``, unique for each row, and store the result, so that the keys stay the same in every use."""
-    return store(df.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    """Add ``row_key``, a number for each row that stays the same in every use.
+
+    For a table as read from files, the file and the row's place in it give a
+    64-bit hash, and nothing is stored.  Any other table is stored with its keys.
+    """
+    try:
+        return df.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return store(df.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the machine.
+
+    Python workers stay for later tasks, and numpy and Arrow would keep what
+    the largest task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def membership_bits(bits: DataFrame) -> DataFrame:
