@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .exchange import answers, corpus_counts, in_blocks
-from .tables import in_block_pairs, store
+from .tables import give_back_memory, in_block_pairs, store
 from .words import NOT_SPACE, Words, distinct, mix, ngrams, numbered, pieces, tally
 
 #: N-grams of all sets that meet in one task of the trie join, two blocks of a large group together.
@@ -117,11 +117,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks = in_blocks(texts)
 
     def lists(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        give_back_memory()
         hashes = np.concatenate(shingle_sets(table["text"], n))
         own = distinct(hashes)
         return {0: (own, tally(own, hashes))}
 
     def rare_first(table: pa.Table, counts: pa.Table) -> pa.Table:
+        found = rarest_ngrams(table, counts)
+        give_back_memory()
+        return found
+
+    def rarest_ngrams(table: pa.Table, counts: pa.Table) -> pa.Table:
         sets = shingle_sets(table["text"], n)
         documents = answers(counts, 0)[0][numbered(np.concatenate(sets))[1]]
         ends = np.cumsum([len(own) for own in sets])
@@ -173,6 +179,7 @@ def _trie_join(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         names = table["set"].to_numpy()
         label = trie_links([np.frombuffer(x.as_py(), np.uint64) for x in table["common"]], table["size"].to_numpy(), percent)
+        give_back_memory()
         return pa.table([names, names[label]], names=["a", "b"]).filter(pa.array(label != np.arange(len(label))))
 
     return dealt.groupBy("task", "blocks", "low", "high").applyInArrow(link, "a long, b long")
