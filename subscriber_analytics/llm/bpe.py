@@ -25,12 +25,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import store
+from .tables import give_back_memory, store
 
 LEXICON_WORDS = 1 << 16
 #: Distinct chunks that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
-#: Chunks whose token ids a worker keeps from task to task, about 30 MB.
+#: Chunks that a worker counts at a time, and whose token ids it keeps from task to task, about 30 MB.
 KNOWN_CHUNKS = 160_000
 #: Texts that are handled at a time within a batch.
 TEXTS = 500
@@ -306,9 +306,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", count: int = LEXICON
         for batch in batches:
             for text in batch[0]:
                 seen.update(chunks(text.as_py() or ""))
-                if len(seen) > REMEMBERED:
+                if len(seen) > KNOWN_CHUNKS:
                     yield counted(seen)
                     seen.clear()
+            give_back_memory()
         yield counted(seen)
 
     def counted(chunks_seen: Counter) -> pa.RecordBatch:
@@ -360,7 +361,10 @@ def byte_bpe(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Coding
         for at in range(0, len(texts), TEXTS):
             found += codec.encode([text or "" for text in texts[at:at + TEXTS].to_pylist()])
         ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        ids = pa.array(np.frombuffer(b"".join(found), np.int32))
+        del found
+        give_back_memory()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     def decoded(ids: pa.Array) -> pa.Array:
         codec, found = _codec(*names), []
