@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,28 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .bpe import REMEMBERED, Merges, byte_letters, special_split
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
+_NO_LETTER = "\ue000"
+
+
+def newer_characters(vocabulary: str) -> tuple[dict[int, str], str]:
+    """Characters that the tokenizer library knows otherwise than Python and ``regex`` do.
+
+    Each of them comes with a Unicode version of its own, which differ in
+    characters that Python does not know yet.  Returns those that the library lower-cases,
+    with what they become, and those that ``regex`` alone takes for letters or digits.
+    """
+    library = Tokenizer.from_file(vocabulary)
+    unknown = "".join(c for c in map(chr, chain(range(0xD800), range(0xE000, 0x110000))) if unicodedata.category(c) == "Cn")
+    lowered = library.normalizer.normalize_str(unknown)
+    lower = {ord(a): b for a, b in zip(unknown, lowered) if a != b} if len(lowered) == len(unknown) else {}
+    letters = regex.findall(r"[\p{L}\p{N}]", unknown)
+    return lower, "".join(c for c in letters if len(library.pre_tokenizer.pre_tokenize_str(f"!{c}")) == 1)
 
 
 def whole_tokens(merges: Merges) -> set[bytes]:
@@ -36,15 +54,27 @@ def whole_tokens(merges: Merges) -> set[bytes]:
 class Counter:
     """Counts tokens in one Python worker, remembering the chunks between spaces that it met."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, lower: dict[int, str], no_letters: str):
+        """``lower`` and ``no_letters`` are what :func:`newer_characters` found."""
         self.merges = Merges(vocabulary, WORD_END)
+        self.lower = lower
+        self.no_letters = frozenset(no_letters)
         self.whole = whole_tokens(self.merges)
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, int] = {}
 
     def _words(self, part: str) -> list[str]:
         # Letters are lowered one by one: a final sigma gets no form of its own.
-        return self.split(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+        if part.isascii():
+            return self.split(part)
+        part = part.translate(self.lower)
+        if self.no_letters.isdisjoint(part):
+            return self.split(part)
+        # For the split alone, a private character, which is no letter, stands in for each of them.
+        words = self.split("".join(_NO_LETTER if c in self.no_letters else c for c in part))
+        stood_in = iter([c for c in part if c in self.no_letters or c == _NO_LETTER])
+        return ["".join(next(stood_in) if c == _NO_LETTER else c for c in word) for word in words]
 
     def _learn(self, chunks: list[str], special: dict[str, int]) -> None:
         split = [special_split(chunk, special, self._words) for chunk in chunks] if special else list(map(self._words, chunks))
@@ -75,11 +105,12 @@ def token_count(spark: SparkSession, vocabulary: str) -> Callable[[Column], Colu
     """
     spark.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
+    newer = newer_characters(vocabulary)
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
         if name not in _counters:
-            _counters[name] = Counter(SparkFiles.get(name))
+            _counters[name] = Counter(SparkFiles.get(name), *newer)
         counter = _counters[name]
         found = np.zeros(len(texts), np.int64)
         for at in range(0, len(texts), 500):
