@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import FILTER_BITS, membership_array, store
+from .tables import FILTER_BITS, give_back_memory, membership_array, store
 from .words import ALPHANUMERIC, Words, ngrams, pieces
 
 SPAN = 10
@@ -113,6 +113,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                                        "near": _text(words, low, high)})
                 yield pa.record_batch([batch["row"][first:last], batch["key"][first:last], pa.array(words.counts), pa.array(met, found_type)],
                                       names=["row", "key", "n_words", "met"])
+            give_back_memory()
 
     found_type = pa.list_(pa.struct([("print", pa.int64()), ("at", pa.int64()), ("lead", pa.int32()), ("near", pa.list_(pa.string()))]))
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("key"), F.col(text_col).alias("text"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import give_back_memory
 from .words import numbered
 
 BLOCK_BYTES = 8 << 20
@@ -49,6 +50,14 @@ def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(part, np.arange(parts + 1))
 
 
+def _then_give_back(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    def run(table: pa.Table) -> pa.Table:
+        found = work(table)
+        give_back_memory()
+        return found
+    return run
+
+
 def corpus_counts(blocks: DataFrame, lists: Callable[[pa.Table], Lists]) -> DataFrame:
     """Answer each block of ``blocks`` with the corpus totals of its hashes.
 
@@ -93,9 +102,9 @@ def corpus_counts(blocks: DataFrame, lists: Callable[[pa.Table], Lists]) -> Data
     answered = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("kind", pa.int32()), ("totals", pa.binary()), ("leads", pa.binary()),
                           ("mass", pa.int64()), ("distinct", pa.int64()), ("once", pa.int64())])
     return (blocks.groupBy("block")
-            .applyInArrow(send, "part int, block int, kind int, keys binary, counts binary")
+            .applyInArrow(_then_give_back(send), "part int, block int, kind int, keys binary, counts binary")
             .groupBy("part")
-            .applyInArrow(add, "block int, part int, kind int, totals binary, leads binary, mass long, distinct long, once long"))
+            .applyInArrow(_then_give_back(add), "block int, part int, kind int, totals binary, leads binary, mass long, distinct long, once long"))
 
 
 def leading(table: pa.Table, kind: int) -> np.ndarray:

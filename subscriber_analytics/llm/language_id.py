@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import give_back_memory
+
 #: The sample: up to so many texts of each language, the first so many characters of each.
 SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 600
@@ -89,6 +91,8 @@ def language_of(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
     @F.arrow_udf("lang string, score double, rejected boolean")
     def classified(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
-        return pa.array((classify(text.as_py()) for text in texts), kind)
+        found = pa.array((classify(text.as_py()) for text in texts), kind)
+        give_back_memory()
+        return found
 
     return classified
