@@ -356,34 +356,35 @@ def byte_bpe(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Coding
     context.addFile(lexicon)
     names = os.path.basename(vocabulary), os.path.basename(lexicon)
 
-    def encoded(texts: pa.Array) -> pa.Array:
-        codec, found = _codec(*names), []
-        for at in range(0, len(texts), TEXTS):
-            found += codec.encode([text or "" for text in texts[at:at + TEXTS].to_pylist()])
+    # Results are turned into Arrow arrays a few texts at a time, as a whole batch of Python strings would take several times their size.
+    def encoded(codec: Codec, texts: pa.Array) -> pa.Array:
+        found = codec.encode([text or "" for text in texts.to_pylist()])
         ends = np.cumsum([0, *map(len, found)]) // 4
-        ids = pa.array(np.frombuffer(b"".join(found), np.int32))
-        del found
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    def decoded(codec: Codec, ids: pa.Array) -> pa.Array:
+        return pa.array(codec.decode(ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy()), pa.string())
+
+    def in_parts(work: Callable[[Codec, pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+        codec = _codec(*names)
+        found = pa.concat_arrays([work(codec, values[at:at + TEXTS]) for at in range(0, max(1, len(values)), TEXTS)])
         give_back_memory()
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        return found
 
-    def decoded(ids: pa.Array) -> pa.Array:
-        codec, found = _codec(*names), []
-        for at in range(0, len(ids), TEXTS):
-            own = ids[at:at + TEXTS]
-            found += codec.decode(own.flatten().to_numpy(), own.value_lengths().fill_null(0).to_numpy())
-        return pa.array(found, pa.string())
+    def both(codec: Codec, texts: pa.Array) -> pa.Array:
+        ids = encoded(codec, texts)
+        return pa.StructArray.from_arrays([ids, decoded(codec, ids)], names=["ids", "text"])
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encoded(texts)
+        return in_parts(encoded, texts)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return decoded(ids)
+        return in_parts(decoded, ids)
 
     @F.arrow_udf("ids array<int>, text string")
     def round_trip(texts: pa.Array) -> pa.Array:
-        ids = encoded(texts)
-        return pa.StructArray.from_arrays([ids, decoded(ids)], names=["ids", "text"])
+        return in_parts(both, texts)
 
     return Coding(encode, decode, round_trip)
