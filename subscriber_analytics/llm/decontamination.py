@@ -23,6 +23,8 @@ from .words import ALPHANUMERIC, Words, ngrams, pieces
 SPAN = 10
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
+#: Fingerprints of an item that are spelt out at a time.
+_PRINTS = 4096
 
 
 def winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -43,35 +45,42 @@ def _text(words: Words, first: int, last: int) -> list[str]:
     return [words.data[words.starts[i]:words.ends[i]].tobytes().decode() for i in range(first, last)]
 
 
+def _around(words: Words, at: int, first: int, last: int) -> tuple[int, list[str]]:
+    """The words that a window of ``SPAN`` words with a fingerprint at word ``at`` can hold, and how many of them precede it."""
+    low = max(first, at - WINDOW + 1)
+    return at - low, _text(words, low, min(last, at + SPAN))
+
+
 def _item_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of items, each with the words around it, so their size grows with that of the items."""
     for batch in batches:
-        rows = []
+        types = pa.int64(), batch["item"].type, pa.int32(), pa.int32(), pa.list_(pa.string())
         for row, _, data, offsets in pieces(batch["text"], 1):  # one item at a time
             words = Words(data, offsets, ALPHANUMERIC)
             count = int(words.counts[0])
-            if count >= SPAN:
-                prints, at = winnow(words)
-            else:
-                prints, at = ngrams(words, count) if count else ([], [])
-            spelt = _text(words, 0, count)
-            rows += [(int(p.view(np.int64)), batch["item"][row].as_py(), int(a), spelt) for p, a in zip(prints, at)]
-        if rows:
-            types = pa.int64(), batch["item"].type, pa.int64(), pa.list_(pa.string())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["print", "item", "item_at", "item_words"])
+            if not count:
+                continue
+            prints, places = winnow(words) if count >= SPAN else ngrams(words, count)
+            item, needed = batch["item"][row].as_py(), min(SPAN, count)
+            for at in range(0, len(prints), _PRINTS):
+                rows = [(p, item, needed, *_around(words, a, 0, count))
+                        for p, a in zip(prints[at:at + _PRINTS].view(np.int64).tolist(), places[at:at + _PRINTS].tolist())]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=["print", "item", "needed", "item_lead", "item_near"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Grow each meeting of fingerprints as far as the words agree; keep what covers a window."""
     for batch in batches:
         rows = []
-        for row, item, at, lead, near, item_at, words in zip(*(batch[c].to_pylist() for c in
-                                                              ("row", "item", "at", "lead", "near", "item_at", "item_words"))):
+        for row, item, at, lead, near, needed, item_lead, words in zip(*(batch[c].to_pylist() for c in (
+                "row", "item", "at", "lead", "near", "needed", "item_lead", "item_near"))):
             left = right = 0
-            while left < min(lead, item_at) and near[lead - left - 1] == words[item_at - left - 1]:
+            while left < min(lead, item_lead) and near[lead - left - 1] == words[item_lead - left - 1]:
                 left += 1
-            while lead + right < len(near) and item_at + right < len(words) and near[lead + right] == words[item_at + right]:
+            while lead + right < len(near) and item_lead + right < len(words) and near[lead + right] == words[item_lead + right]:
                 right += 1
-            if left + right >= min(SPAN, len(words)):
+            if left + right >= needed:
                 rows.append((row, item, at - left, at + right))
         if rows:
             types = pa.int64(), batch["item"].type, pa.int64(), pa.int64()
@@ -92,9 +101,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     """
     item_type = items.schema[item_col].dataType.simpleString()
     prints = store(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-                   .mapInArrow(_item_prints, f"print long, item {item_type}, item_at long, item_words array<string>"), "prints")
+                   .mapInArrow(_item_prints, f"print long, item {item_type}, needed int, item_lead int, item_near array<string>"), "prints")
     known = membership_array(prints.select(F.pmod("print", F.lit(FILTER_BITS))))
-    short = sorted(r[0] for r in prints.select(F.size("item_words")).where(F.size("item_words") < SPAN).distinct().collect())
+    short = sorted(r[0] for r in prints.select("needed").where(F.col("needed") < SPAN).distinct().collect())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +116,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                     text = np.searchsorted(words.first, at[likely], "right") - 1
                     for i, k in zip(text.tolist(), likely.tolist()):
                         word, begin, end = int(at[k]), int(words.first[i]), int(words.first[i + 1])
-                        low = max(begin, word - WINDOW + 1) if size == SPAN else word
-                        high = min(end, word + SPAN) if size == SPAN else word + size
-                        met[i].append({"print": int(hashes[k].view(np.int64)), "at": word - begin, "lead": word - low,
-                                       "near": _text(words, low, high)})
+                        lead, near = _around(words, word, begin, end) if size == SPAN else (0, _text(words, word, word + size))
+                        met[i].append({"print": int(hashes[k].view(np.int64)), "at": word - begin, "lead": lead, "near": near})
                 yield pa.record_batch([batch["row"][first:last], batch["key"][first:last], pa.array(words.counts), pa.array(met, found_type)],
                                       names=["row", "key", "n_words", "met"])
             give_back_memory()
