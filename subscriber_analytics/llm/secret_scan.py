@@ -18,6 +18,7 @@ each encoding the p-values are cut so that an expected share of at most
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ HEX = r"[0-9a-f]{24,}"  # a run of hexadecimal digits matches as a whole, so a s
 ENCODED = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
+#: Matches that are put together at a time.
+GROUP = 128
 FALSE_SHARE = 0.01
 #: Each randomness test rejects a truly random run with a chance of about one in a thousand.
 MOST_SIGMAS = 3.3
@@ -43,6 +46,27 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _groups(values: Column) -> Column:
+    """Cut an array, which must be cheap to name, into arrays of ``GROUP`` values; an empty one gives one empty array.
+
+    Adding to an array or a text copies it.  Adding within groups keeps the work on many values in bounds.
+    """
+    last = F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / GROUP).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * GROUP + 1, F.lit(GROUP)))
+
+
+def _before(values: Column, first: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each value the result of adding up all values before it."""
+    start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("all"))
+    return F.aggregate(values, start, lambda a, v: F.struct(add(a["at"], v).alias("at"), F.concat(a["all"], F.array(a["at"])).alias("all")),
+                       lambda a: a["all"])
+
+
 def _matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
     """Spans ``(start, kind, end, held)`` of all matches, in code points; ``held`` is the text of ``group``.
 
@@ -50,7 +74,8 @@ def _matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
     """
     whole, held = (F.regexp_extract_all(text, F.lit(pattern), F.lit(k)) for k in (0, group))
     sizes = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), held.alias("held"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, kind: int, end: int, held: string>>").alias("found"))
+    nothing = F.array().cast("array<struct<start: int, kind: int, end: int, held: string>>")
+    size = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["whole"]), F.lit(0))
 
     def step(a: Column, x: Column) -> Column:
         begin = a["at"] + F.length(x["gap"])
@@ -58,7 +83,12 @@ def _matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["held"].alias("held"))
         return F.struct(end.alias("at"), F.when(x["whole"].isNull(), a["found"]).otherwise(F.concat(a["found"], F.array(span))).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(sizes, start, step, lambda a: a["found"])).otherwise(start["found"])
+    def places(groups: Column) -> Column:
+        lengths = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), lambda a, x: a + size(x)))
+        return F.flatten(F.zip_with(groups, _before(lengths, F.lit(0), lambda a, n: a + n), lambda group, at: F.aggregate(
+            group, F.struct(at.alias("at"), nothing.alias("found")), step, lambda a: a["found"])))
+
+    return F.when(text.rlike(pattern), _let(sizes, lambda x: _let(_groups(x), places))).otherwise(nothing)
 
 
 def _randomness(word: Column) -> Column:
@@ -70,7 +100,7 @@ def _randomness(word: Column) -> Column:
                      F.transform(F.split(alphabet, "(?!^)"), lambda c: F.length(spelt) - F.length(F.replace(spelt, c))).alias("counts"),
                      F.transform(F.split(spelt, "(?!^)"), lambda c: (F.position(c, alphabet) - 1).cast("double")).alias("places"),
                      kind.alias("encoding"), _log_ordinary(word).alias("ordinary"))
-    return F.element_at(F.transform(F.array(facts), _tests), 1)
+    return _let(facts, _tests)
 
 
 def _tests(x: Column) -> Column:
@@ -110,8 +140,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     known = F.transform(F.concat(assigned, access, _matches(text, HEX, "hex")), place)
     found = docs.select(F.col(id_col).alias("key"), F.array_sort(known).alias("known"), _matches(text, ENCODED, "random").alias("runs"))
-    apart = lambda s: ~F.exists("known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    judged = F.transform(F.filter("runs", apart), lambda s: F.struct(place(s).alias("span"), _randomness(s["held"]).alias("is")))
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    bounds = F.transform(_groups(F.col("known")), lambda group: F.struct(
+        F.array_min(group["start"]).alias("start"), F.array_max(group["end"]).alias("end"), group.alias("spans")))
+    apart = _let(bounds, lambda groups: F.filter("runs", lambda s: ~F.exists(groups, lambda g: meets(g, s) & F.exists(
+        g["spans"], lambda b: meets(b, s)))))
+    judged = F.transform(apart, lambda s: F.struct(place(s).alias("span"), _randomness(s["held"]).alias("is")))
     found = store(found.select("key", "known", judged.alias("runs")), "secrets")
 
     # The p-values are counted in steps of a tenth of their logarithm, so the cut needs no sorting of all runs.
@@ -133,15 +167,24 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """Replace the sorted ``spans`` of ``text``, overlapping ones together, by ``mark``."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    def parts(group: Column, begin: Column, own: Column) -> Column:
+        """What remains of the text ``own``, which starts at ``begin`` and ends with the last span of ``group``."""
+        start = F.struct(F.array().cast("array<string>").alias("out"), begin.alias("at"))
+
+        def step(a: Column, s: Column) -> Column:
+            before = F.array(F.substring(own, a["at"] - begin + 1, s["start"] - a["at"]), F.lit(mark))
+            out = F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(a["out"], before))
+            return F.struct(out.alias("out"), F.greatest(a["at"], s["end"]).alias("at"))
+
+        return F.aggregate(group, start, step, lambda a: F.array_join(a["out"], ""))
 
-    def step(a: Column, s: Column) -> Column:
-        before = F.concat(F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mark))
-        out = F.when((s["start"] < a["at"]), a["out"]).otherwise(F.concat(a["out"], before))
-        return F.struct(out.alias("out"), F.greatest(a["at"], s["end"]).alias("at"))
+    def joined(groups: Column) -> Column:
+        ends = F.transform(groups, lambda group: F.array_max(group["end"]))
+        return F.array_join(F.zip_with(groups, _before(ends, F.lit(0), F.greatest), lambda group, begin: _let(
+            F.substring(text, begin + 1, F.array_max(group["end"]) - begin), lambda own: parts(group, begin, own))), "")
 
-    rest = lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    rest = F.substring(text, F.array_max(spans["end"]) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(_let(_groups(spans), joined), rest)).otherwise(text)
 
 
 def spell(spans: Column) -> Column:
