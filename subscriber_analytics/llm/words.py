@@ -78,7 +78,14 @@ class Words:
         ends[before] = inside[1:-1][before]
         self.starts, self.ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = span_hash(rolling(self.data), self.starts, self.ends)
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        at = 0
+        while at < len(self.starts):  # a hash does not depend on the place, so a long text needs no sums over all of it
+            begin = self.starts[at]
+            last = max(at + 1, int(np.searchsorted(self.ends, begin + PIECE_BYTES, "right")))
+            sums = rolling(self.data[begin:self.ends[last - 1]])
+            self.hashes[at:last] = span_hash(sums, self.starts[at:last] - begin, self.ends[at:last] - begin)
+            at = last
 
     @property
     def counts(self) -> np.ndarray:
