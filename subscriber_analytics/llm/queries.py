@@ -107,7 +107,7 @@ def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
     ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.octet_length("data").cast("long")))
     kept = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")),
                        lambda x: F.substring("data", x["a"].cast("int") + 1, (x["b"] - x["a"]).cast("int")))
-    whole = F.aggregate(kept, F.lit(b""), lambda a, part: F.concat(a, part))
+    whole = F.array_join(F.transform(kept, lambda part: part.cast("string")), "").cast("binary")  # the cast keeps every byte as it is
     return found.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2(F.when(F.size("spans") == 0, F.col("data")).otherwise(whole), 256).alias("kept_sha256"))
 
