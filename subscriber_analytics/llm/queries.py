@@ -36,7 +36,7 @@ def _digest(items: Column) -> Column:
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log-probability of every document under a bigram model, with a seventh of the documents held out."""
+    """Log-probability of every document under a backoff model of up to three words, with a seventh of the documents held out."""
     docs = corpus_table(spark, base_dir, "documents")
     scores = language_model.score_texts(docs, _fold(7) != 2)
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
