@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .exchange import answers, context_starts, contexts, corpus_counts, in_blocks
+from .tables import give_back_memory
 from .words import NOT_SPACE, Words, distinct, mix, numbered, pieces, tally
 
 END, START, STOP = (np.uint64(x) for x in (0x5BF0_3635_DCE7_9C61, 0x1F83_D9AB_FB41_BD6B, 0x9B05_688C_2B3E_6C1F))
@@ -123,19 +124,18 @@ def _lists(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def _automaton(word: np.ndarray, first: np.ndarray, end: int, keys: np.ndarray, counts: pa.Table, count: np.ndarray, root: np.ndarray,
-               prior: float) -> tuple[Automaton, int]:
+def _automaton(word: np.ndarray, first: np.ndarray, end: int, triples: np.ndarray, triple: np.ndarray, counts: pa.Table,
+               count: np.ndarray, root: np.ndarray, prior: float) -> tuple[Automaton, int]:
     """The part of the automaton that the given texts can reach, and the state in which they begin.
 
     ``word`` numbers the words of the texts, ``end`` is the number of the end
-    token, ``keys`` are their triples; ``count`` and ``root`` are the training count
+    token, ``triple`` numbers their keys ``triples``; ``count`` and ``root`` are the training count
     and probability of each number.
     """
-    triples, triple = numbered(keys)
     seen = answers(counts, TRIPLE)[0].astype(np.float64)
     followed, followers = (x.astype(np.float64) for x in contexts(counts, TRIPLE))
     begins = context_starts(triples, WORD_BITS)
-    context = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(triples)))[triple]
+    context = np.repeat(np.arange(len(begins), dtype=np.int32), np.diff(begins, append=len(triples)))[triple]
     at = np.arange(len(word)) + np.repeat(np.arange(len(first) - 1), np.diff(first))  # each text has one triple more than words
     pair, after, seen = context[at], context[at + 1], seen[triple[at]]
     before = np.roll(word, 1)
@@ -147,8 +147,9 @@ def _automaton(word: np.ndarray, first: np.ndarray, end: int, keys: np.ndarray,
     by_two = (seen + followers[pair] * by_one) / np.maximum(followed[pair] + followers[pair], 1)
     parts = []
     for known, state, chance in ((seen > 0, pair, by_two), (followed[after] > 0, pairs + before, by_one)):
-        arcs, places = np.unique((state * words + word)[known], return_index=True)
-        parts.append((arcs, np.log10(chance[known][places]), after[known][places]))
+        known = np.flatnonzero(known)
+        arcs, places = np.unique(state[known].astype(np.int64) * words + word[known], return_index=True)
+        parts.append((arcs, np.log10(chance[known[places]]), after[known[places]]))
     parts.append((top * words + np.arange(words), np.log10(root), np.where(count > 0, pairs + np.arange(words), top)))
     arcs, weights, targets = (np.concatenate(x) for x in zip(*parts))
 
@@ -183,11 +184,18 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         count, tokens, known, once = answers(counts, WORD)
         count = count.astype(np.float64)
         root = np.where(count > 0, count, once + 1) / (tokens + once + 1)
-        automaton, start = _automaton(word, first, int(np.searchsorted(names, END)), _triples(words, first), counts, count, root, prior)
+        triples = numbered(_triples(words, first))
+        del words
+        automaton, start = _automaton(word, first, int(np.searchsorted(names, END)), *triples, counts, count, root, prior)
+        del triples
+        give_back_memory()
         single = np.log10((count + 1) / (tokens + known + 1))[word]
         total = lambda x: np.add.reduceat(x, first[:-1])
+        scores = automaton.read(word, first, start)
+        del automaton
+        give_back_memory()
         return pa.table([table["key"], np.diff(first), total((count[word] > 0).astype(np.int64)),
-                         np.full(len(table), tokens), total(single), automaton.read(word, first, start)],
+                         np.full(len(table), tokens), total(single), scores],
                         names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     key_type = docs.schema[id_col].dataType.simpleString()
