@@ -13,7 +13,7 @@ AS_OF_YEAR = 2023
 FINAL_WEEK = 35
 
 
-def _upper(expr: str) -> str:
+def upper_sql(expr: str) -> str:
     return f"replace(upper({expr}), 'ẞ', 'SS')"
 
 
@@ -75,9 +75,9 @@ crm_survivor AS (
     FROM crm_ranked WHERE rn = 1
 ),
 crm_clean AS (
-    SELECT msisdn AS MSISDN, {_upper('gender')} AS GENDER, year_of_birth AS YEAR_OF_BIRTH,
-           {_upper('system_status')} AS SYSTEM_STATUS, {_upper('mobile_type')} AS MOBILE_TYPE,
-           {_upper('value_segment')} AS VALUE_SEGMENT
+    SELECT msisdn AS MSISDN, {upper_sql('gender')} AS GENDER, year_of_birth AS YEAR_OF_BIRTH,
+           {upper_sql('system_status')} AS SYSTEM_STATUS, {upper_sql('mobile_type')} AS MOBILE_TYPE,
+           {upper_sql('value_segment')} AS VALUE_SEGMENT
     FROM crm_survivor
 )"""
 
@@ -102,8 +102,8 @@ device_survivor AS (
     SELECT msisdn, imei_tac, brand_name, model_name, os_name, os_vendor FROM device_ranked WHERE rn = 1
 ),
 device_clean AS (
-    SELECT msisdn AS MSISDN, imei_tac AS IMEI_TAC, {_upper('brand_name')} AS BRAND_NAME,
-           {_upper('model_name')} AS MODEL_NAME, {_upper('os_name')} AS OS_NAME, {_upper('os_vendor')} AS OS_VENDOR
+    SELECT msisdn AS MSISDN, imei_tac AS IMEI_TAC, {upper_sql('brand_name')} AS BRAND_NAME,
+           {upper_sql('model_name')} AS MODEL_NAME, {upper_sql('os_name')} AS OS_NAME, {upper_sql('os_vendor')} AS OS_VENDOR
     FROM device_survivor
 )"""
 
@@ -230,11 +230,11 @@ STEP_SQL = {
     coalesce(os_vendor, 'NOT_AVAILABLE') AS os_vendor FROM device_raw""",
     "gender_rules": f"""SELECT gender_raw, {GENDER_RULES.format(g='gender_raw')} AS gender
 FROM (SELECT DISTINCT gender AS gender_raw FROM crm_raw)""",
-    "crm_standardize": f"""SELECT msisdn AS MSISDN, {_upper('gender')} AS GENDER, year_of_birth AS YEAR_OF_BIRTH,
-    {_upper('system_status')} AS SYSTEM_STATUS, {_upper('mobile_type')} AS MOBILE_TYPE,
-    {_upper('value_segment')} AS VALUE_SEGMENT FROM crm_raw""",
-    "device_standardize": f"""SELECT msisdn AS MSISDN, imei_tac AS IMEI_TAC, {_upper('brand_name')} AS BRAND_NAME,
-    {_upper('model_name')} AS MODEL_NAME, {_upper('os_name')} AS OS_NAME, {_upper('os_vendor')} AS OS_VENDOR
+    "crm_standardize": f"""SELECT msisdn AS MSISDN, {upper_sql('gender')} AS GENDER, year_of_birth AS YEAR_OF_BIRTH,
+    {upper_sql('system_status')} AS SYSTEM_STATUS, {upper_sql('mobile_type')} AS MOBILE_TYPE,
+    {upper_sql('value_segment')} AS VALUE_SEGMENT FROM crm_raw""",
+    "device_standardize": f"""SELECT msisdn AS MSISDN, imei_tac AS IMEI_TAC, {upper_sql('brand_name')} AS BRAND_NAME,
+    {upper_sql('model_name')} AS MODEL_NAME, {upper_sql('os_name')} AS OS_NAME, {upper_sql('os_vendor')} AS OS_VENDOR
 FROM device_raw""",
     "crm_status_counts": f"""WITH {CRM_PREPARED_CTE}
 SELECT msisdn, gender, year_of_birth, system_status, mobile_type, value_segment,

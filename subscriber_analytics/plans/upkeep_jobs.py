@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.feed import feed_decode
 from ..operators.filters import closed_weeks
+from ..operators.history import HISTORY, next_history
 from ..operators.master import enrich_facts, subscriber_dimensions
 from ..operators.skew import left_join_unique
 from ..session import new_work_dir
-from ..sources import fs, tables
-from ..sources.changes import WeeklyTable
+from ..sources import documents, fs, tables
+from ..sources.changes import Snapshots, WeeklyTable
 from ..streaming import publish
 from .inputs import Extracts
 from .views import register_report_views
@@ -41,6 +42,46 @@ def restate_weeks(master: WeeklyTable, corrected: DataFrame, weeks: list[int], d
         "week_number", F.col("week_number").isin(weeks).alias("restated"), count("rows_before"), count("rows_after"), "revenue_before", "revenue_after")
 
 
+class SubscriberHistory:
+    """The stored versions of all subscribers' clean CRM attributes, at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.stored = spark, Snapshots(spark, path)
+
+    def rows(self) -> DataFrame:
+        path = self.stored.current()
+        return self.spark.createDataFrame([], HISTORY) if path is None else tables.read_stored(self.spark, path, HISTORY)
+
+    def apply(self, crm: DataFrame, week: int) -> None:
+        """Bring a clean extract into force from ``week`` on; one that changes nothing can be applied again.
+
+        Extracts must come in the order of their weeks.
+        """
+        history = self.rows()
+        newest = history.agg(F.max(F.greatest("valid_from", F.col("valid_to") + 1))).first()[0]
+        if newest is not None and week < newest:
+            raise ValueError(f"the history already holds an extract of week {newest}, later than week {week}")
+        self.stored.replace(lambda path: tables.store_table(next_history(history, crm, week), path))
+
+
+def refresh_collection(spark: SparkSession, stored: Snapshots, clean: DataFrame) -> dict[str, int]:
+    """Bring a document collection to the rows of ``clean``, one for each MSISDN, and say what that changed.
+
+    Documents match by MSISDN, null matching null.  The new documents replace the
+    old ones in one step, so readers find one state or the other.
+    """
+    read = lambda: documents.document_scan(spark, stored.current(), clean.schema)
+    old = spark.createDataFrame([], clean.schema) if stored.current() is None else read()
+    sides = [t.select("MSISDN", F.struct(*clean.columns).alias("document")).alias(name) for t, name in ((old, "old"), (clean, "new"))]
+    both = sides[0].join(sides[1], F.col("old.MSISDN").eqNullSafe(F.col("new.MSISDN")), "full")
+    was, now = F.col("old.document"), F.col("new.document")
+    counts = both.agg(F.count_if(was.isNull()).alias("inserted"), F.count_if(was.isNotNull() & now.isNotNull() & (was != now)).alias("replaced"),
+                      F.count_if(now.isNull()).alias("deleted"), F.count_if(was.eqNullSafe(now)).alias("unchanged")).first().asDict()
+    if stored.current() is None or counts["inserted"] + counts["replaced"] + counts["deleted"]:
+        stored.replace(lambda path: documents.document_sink(clean, path))
+    return counts | {"documents": read().count()}
+
+
 class Erasure:
     """Erase subscribers from stored tables on request.
 

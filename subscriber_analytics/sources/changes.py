@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -79,3 +79,30 @@ class WeeklyTable:
         for week in scattered:
             self.change(self.rows([week]), replaced=[week])
         return scattered
+
+
+class Snapshots:
+    """A table or collection at ``path`` whose contents are replaced as a whole.
+
+    A replacement is written to a folder of its own, and one small file then makes
+    it the current one.  A run that fails leaves the contents as they were.
+    There is one writer at a time, and old folders stay as in :class:`WeeklyTable`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _numbers(self) -> list[str]:
+        return [n for n in fs.file_names(self.spark, f"{self.path}/log") if n.endswith(".txt")]
+
+    def current(self) -> str | None:
+        """The folder with the current contents, or None before the first."""
+        names = self._numbers()
+        return f"{self.path}/data/{fs.read_text(self.spark, f'{self.path}/log/{names[-1]}')}" if names else None
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new folder, and make it the current one."""
+        names, folder = self._numbers(), uuid.uuid4().hex
+        write(f"{self.path}/data/{folder}")
+        number = int(names[-1].removesuffix(".txt")) + 1 if names else 1
+        fs.write_text(self.spark, f"{self.path}/log/{number:010d}.txt", folder)

@@ -19,7 +19,11 @@ from .oracle import assert_matches
 @pytest.mark.parametrize("job, sql", [
     (subscriber_jobs.weekly_revenue_movement, subscriber_jobs.WEEKLY_REVENUE_MOVEMENT_SQL),
     (subscriber_jobs.revenue_outliers, subscriber_jobs.REVENUE_OUTLIERS_SQL),
-    (subscriber_jobs.subscriber_profile, subscriber_jobs.SUBSCRIBER_PROFILE_SQL)])
+    (subscriber_jobs.subscriber_profile, subscriber_jobs.SUBSCRIBER_PROFILE_SQL),
+    (subscriber_jobs.spend_tiers, subscriber_jobs.SPEND_TIERS_SQL),
+    (subscriber_jobs.retention_cohorts, subscriber_jobs.RETENTION_COHORTS_SQL),
+    (subscriber_jobs.anonymous_revenue_release, subscriber_jobs.ANONYMOUS_REVENUE_RELEASE_SQL),
+    (subscriber_jobs.device_gap_repair, subscriber_jobs.DEVICE_GAP_REPAIR_SQL)])
 def test_job_matches_sql(spark, sf_mid, job, sql):
     assert_matches(job(spark, sf_mid), sql, sf_mid)
 
