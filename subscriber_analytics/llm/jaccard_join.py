@@ -4,7 +4,8 @@
    all n-grams from rare to frequent.  An n-gram of one document matches
    nothing, so a document with too many of them is done: it has no partner.
 2. Two similar sets share one of their few rarest n-grams.  These connect the
-   remaining sets to groups, and no link leaves a group.
+   remaining sets to groups, and no link leaves a group.  A large group is split
+   by the single n-grams where that saves comparisons.
 3. The sets of one or more groups meet in a task, where a trie finds all links.
    Large groups are cut into blocks, and every pair of blocks meets.
 
@@ -52,7 +53,7 @@ def trie_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.nd
     of ``sets``.  The sets are walked in the order of a trie that has frequent
     n-grams near its root.  The overlap of a path with every set is counted
     once for all sets below it, and a walk ends when even a full match of what
-    remains could not make a link.
+    remains could not make a link to a set that is not connected yet.
     """
     count = len(sets)
     owner = np.repeat(np.arange(count), [len(s) for s in sets])
@@ -81,25 +82,23 @@ def trie_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.nd
     branches = [0, *(shared(paths[a], paths[b]) for a, b in zip(order, order[1:])), 0]
     stack = [(0, np.zeros(count, np.int64))]
     for k, i in enumerate(order):
-        path = paths[i]
+        path, fork = paths[i], branches[k + 1]
         while stack[-1][0] > branches[k]:
             stack.pop()
         depth, overlap = stack[-1]
-        if branches[k + 1] > depth:
-            overlap = overlap + met(path[depth:branches[k + 1]])
-            depth = branches[k + 1]
-            stack.append((depth, overlap))
-        while depth < len(path):
+        while True:
             hopeful = similar(np.minimum(overlap + len(path) - depth, np.minimum(sizes, sizes[i])), i)
-            if hopeful.sum() <= 1:  # the set itself
+            if not (hopeful & (label != label[i])).any():  # nothing to link, or all of it is connected already
                 break
-            step = max(32, (len(path) - depth) // 2)
-            overlap = overlap + met(path[depth:depth + step])
-            depth += step
-        else:
-            own = np.unique(label[similar(overlap, i)])
-            if len(own) > 1:
+            if depth == len(path):
+                hopeful[i] = True
+                own = np.unique(label[hopeful])
                 label[np.isin(label, own)] = own[0]
+                break
+            end = fork if fork > depth else min(len(path), depth + max(32, (len(path) - depth) // 2))
+            overlap, depth = overlap + met(path[depth:end]), end
+            if depth == fork:
+                stack.append((depth, overlap))
     return label
 
 
@@ -153,11 +152,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     paired = found.where("set is not null")
     sets = paired.dropDuplicates(["set"])
 
-    held = sets.select("set", F.explode("rarest").alias("ngram"))
-    hubs = held.groupBy("ngram").agg(F.min("set").alias("hub"), F.count("set").alias("sets")).where("sets > 1")
-    groups = connected_components(held.join(hubs, "ngram").select(F.col("set").alias("a"), F.col("hub").alias("b")))
-
-    links = connected_components(_trie_join(sets.select("set", "size", "common"), groups, percent))
+    links = connected_components(_trie_join(sets.select("set", "size", "common"), _meetings(sets), percent))
     classes = paired.select("key", "set").join(links.withColumnRenamed("node", "set"), "set", "left")
     classes = classes.select("set", "key", F.coalesce("component", "set").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("key").alias("component_id"))
@@ -167,9 +162,37 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .toDF(id_col, "n_shingles", "component_id"))
 
 
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Who must be compared with whom: ``(component, set)``, where linked sets are in a component together.
+
+    Sets that chains of shared rare n-grams connect are one component.  Texts made
+    of common paragraphs can chain up without being alike.  So a component too
+    large for a block becomes one for each shared n-gram, wherever that
+    leaves fewer pairs.
+    """
+    held = sets.select("set", F.explode("rarest").alias("ngram"))
+    hubs = held.groupBy("ngram").agg(F.min("set").alias("hub"), F.count("set").alias("sets")).where("sets > 1")
+    chained = connected_components(held.join(hubs, "ngram").select(F.col("set").alias("a"), F.col("hub").alias("b")))
+    chained = chained.withColumnRenamed("node", "set")
+    large = store(chained.join(sets.select("set", "size"), "set").groupBy("component").agg(F.sum("size").alias("total"))
+                  .where(F.col("total") * 2 > TRIE_NGRAMS), "large")
+    if large.isEmpty():
+        return chained
+    crowded = sets.select("set", "size", "rarest").join(chained.join(large, "component"), "set")
+    crowded = store(crowded.select("component", "total", "set", "size", F.explode("rarest").alias("ngram")), "crowded")
+    # N-grams of a passage mostly have the same holders, who need to meet only once.
+    holders = crowded.groupBy("component", "total", "ngram").agg(
+        F.count("set").alias("sets"), F.sum("size").alias("members"), F.bit_xor(F.xxhash64("set")).alias("who")).where("sets > 1")
+    passages = holders.groupBy("component", "total", "sets", "members", "who").agg(F.min("ngram").alias("ngram"))
+    pairs = passages.groupBy("component", "total").agg(F.sum(F.col("members").cast("double") ** 2).alias("pairs"))
+    split = store(pairs.where(F.col("pairs") < F.col("total").cast("double") ** 2).select("component"), "split")
+    met = passages.join(split, "component", "left_semi").select("ngram")
+    finer = crowded.join(split, "component", "left_semi").join(met, "ngram").select("set", F.xxhash64("component", "ngram").alias("component"))
+    return store(chained.join(split, "component", "left_anti").select("set", "component").unionByName(finer), "meetings")
+
+
 def _trie_join(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the linked sets of every group."""
-    groups = groups.withColumnRenamed("node", "set")
     sizes = store(groups.join(sets.select("set", "size"), "set").groupBy("component").agg(F.sum("size").alias("members")), "groups")
     bins = int((sizes.agg(F.sum("members")).first()[0] or 0) * 2 // TRIE_NGRAMS) + 1
     dealt = in_block_pairs(sets.join(groups, "set"), sizes, "component", "set", TRIE_NGRAMS)
