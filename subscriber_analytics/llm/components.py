@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import store
+from .tables import join_counted, store
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,7 +32,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """The smallest of each node and its neighbours; hot nodes combine before the shuffle."""
-    return edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    return edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("b").alias("uses"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,11 +44,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the longest path.  The driver sees two figures of a round, never edges.
     """
     edges = store(edges.where("a != b").mapInArrow(_contract, "a long, b long"), "edges")
-    before = None
+    before = now = (edges.count(),)
     while True:
         both = edges.union(edges.select("b", "a"))
-        down = both.where("b > a").join(_lowest(both), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        up = down.join(_lowest(down), "a")
+        down = join_counted(both.where("b > a"), _lowest(both), "a", 2 * now[0]).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        up = join_counted(down, _lowest(down), "a", now[0])
         stars = (up.select("a", F.col("low").alias("b")).union(up.select("b", "low")).where("a != b").distinct())
         edges = store(stars, "edges")
         now = edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import store
+from .tables import join_counted, store
 
 MIN_WORDS = 20
 _LINES = re.compile(r"(?<=\n)")
@@ -82,11 +82,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     key_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("copy"))
     units = store(texts.mapInArrow(_units, f"key {key_type}, row long, copy long, units array<{_UNIT}>"), "units")
+    total = units.select(F.sum(F.size("units"))).scalar()
     units = units.select("row", "key", "copy", F.inline("units"))
     place = F.struct("key", "row", "copy", "start")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.min(F.when(F.col("line"), place)).alias("first_line"),
-                                        F.count("digest").alias("uses")).where("uses > 1").drop("uses")
-    repeats = units.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
+                                        F.count("digest").alias("uses")).where("uses > 1")
+    repeats = join_counted(units, first, "digest", total).where(~place.eqNullSafe(F.col("first")))
 
     # A repeated line reaches from its first sentence to its last; all of these repeat earlier ones.
     document = Window.partitionBy("copy")

@@ -7,7 +7,7 @@ import ctypes
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -15,6 +15,8 @@ from ..session import new_work_dir
 #: Values fall into this many bits, so a filter never exceeds 4 MB, however many it holds.
 FILTER_BITS = 1 << 25
 _BUCKET_BITS = 8 * 4096
+#: Keys that hold more than one row in this many are joined by a broadcast; there can't be more of them than this.
+HOT_KEYS = 1000
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
@@ -93,6 +95,19 @@ def without(df: DataFrame, gone: DataFrame, column: str) -> DataFrame:
     return others.unionByName(likely.join(gone.select(column).distinct(), column, "left_anti").select(df.columns))
 
 
+def join_counted(rows: DataFrame, values: DataFrame, key: str, total: Column | int) -> DataFrame:
+    """Inner join of ``rows`` with ``values``, which has one row per ``key`` and counts the key's rows in ``uses``.
+
+    ``total`` is the number of all rows.  The values of frequent keys, at most
+    ``HOT_KEYS``, go to every task, so the rows of such a key stay where they are.
+    """
+    held = F.struct(*[c for c in values.columns if c != key]).alias("_held")
+    hot = F.broadcast(values.where(F.col("uses") * HOT_KEYS > total).select(key, held))
+    marked = rows.join(hot, key, "left")
+    shuffled = marked.where("_held is null").select(rows.columns).join(values, key)
+    return shuffled.unionByName(marked.where("_held is not null").select(*rows.columns, "_held.*")).drop("uses")
+
+
 def in_block_pairs(rows: DataFrame, groups: DataFrame, group: str, member: str, limit: int) -> DataFrame:
     """Deal the rows of each group so that any two of them meet in a task of bounded size.
 
