@@ -118,3 +118,31 @@ def test_json_bulk_load_appends(spark, tmp_path):
     assert documents.document_scan(spark, path, schemas.CRM_CLEAN).count() == 3
     documents.json_bulk_load(df, path)
     assert documents.document_scan(spark, path, schemas.CRM_CLEAN).count() == 6
+
+
+@pytest.mark.parametrize("value", ["one\ntwo", "one\r\ntwo", "one\rtwo", 'say "hi"\n', '"', '""', 'a "b" c', ",", "", None])
+def test_line_breaks_in_values_are_found(spark, tmp_path, value):
+    path = str(tmp_path / "values")
+    csv.write_csv(spark.createDataFrame([("a", value, "z"), ("b", "plain", "z")], "k string, v string, w string"), path, single_file=True)
+    broken = csv.has_line_breaks(spark, path)
+    assert broken == any(c in (value or "") for c in "\r\n")
+    rows = {r.k: r for r in csv.read_csv_strings(spark, path, multiline=broken).collect()}
+    assert len(rows) == 2 and rows["a"].w == "z" and (rows["a"].v or "").split() == (value or "").split()
+
+
+def test_single_file_is_written_from_compact_rows(spark, tmp_path):
+    """The task that writes the file reads fewer bytes than it writes, and leaves nothing but the file."""
+    table = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"), F.lit("the same long text in every row").alias("text"))
+    read = []
+    write = csv.fs.delete
+
+    def measured(session, path):
+        read.append(sum(os.path.getsize(os.path.join(path, part)) for part in _parts(path)))
+        write(session, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv.fs, "delete", measured)
+        csv.write_csv(table, str(tmp_path / "one"), single_file=True)
+    part, = _parts(tmp_path / "one")
+    assert os.listdir(tmp_path) == ["one"] and 0 < read[0] < os.path.getsize(tmp_path / "one" / part) / 2
+    assert csv.read_csv_strings(spark, str(tmp_path / "one")).exceptAll(table).isEmpty()
