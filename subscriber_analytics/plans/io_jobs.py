@@ -128,7 +128,8 @@ def clean_and_publish(spark: SparkSession, base_dir: str, replace: bool = False)
         documents.document_sink(clean, collection)
         loaded = documents.document_scan(spark, collection, schema)
         export.export_if_absent(loaded, exports, name, replace=replace)
-        exported = csv.read_csv_strings(spark, export.export_path(exports, name))
+        target = export.export_path(exports, name)
+        exported = csv.read_csv_strings(spark, target, multiline=csv.has_line_breaks(spark, target))
         counts.append(loaded.agg(F.count(F.lit(1)).alias("documents")).select(
             F.lit(name).alias("collection"), "documents",
             exported.select(F.count(F.lit(1))).scalar().alias("exported_rows")))

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from subscriber_analytics import schemas
+from subscriber_analytics.plans import io_jobs
 from subscriber_analytics.sources import csv, documents, export
 
 CRM_CLEAN_DDL = "MSISDN string, GENDER string, YEAR_OF_BIRTH int, SYSTEM_STATUS string, MOBILE_TYPE string, VALUE_SEGMENT string"
@@ -146,3 +147,28 @@ def test_single_file_is_written_from_compact_rows(spark, tmp_path):
     part, = _parts(tmp_path / "one")
     assert os.listdir(tmp_path) == ["one"] and 0 < read[0] < os.path.getsize(tmp_path / "one" / part) / 2
     assert csv.read_csv_strings(spark, str(tmp_path / "one")).exceptAll(table).isEmpty()
+
+
+def _parts_read(spark, monkeypatch, job, folder):
+    """Runs ``job`` with small splits; in how many parts it reads each CSV back."""
+    read, parts = io_jobs.csv.read_csv_strings, []
+
+    def counted(*args, **kwargs):
+        table = read(*args, **kwargs)
+        parts.append(table.rdd.getNumPartitions())
+        return table
+
+    monkeypatch.setattr(io_jobs.csv, "read_csv_strings", counted)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        assert job(spark, folder).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    return parts
+
+
+@pytest.mark.parametrize("job", [io_jobs.clean_and_publish])
+def test_exported_files_are_read_in_parts(spark, sf_small, monkeypatch, job):
+    parts = _parts_read(spark, monkeypatch, job, sf_small)
+    assert parts and min(parts) > 1
