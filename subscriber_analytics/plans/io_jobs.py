@@ -101,7 +101,7 @@ def csv_sink_single_part(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean device table as exactly one CSV file and read it back."""
     path = new_work_dir(spark, "csv") + "/device"
     csv.write_csv(Extracts(spark, base_dir).device_clean, path, mode="overwrite", single_file=True)
-    return csv.read_csv_strings(spark, path)
+    return csv.read_csv_strings(spark, path, multiline=csv.has_line_breaks(spark, path))
 
 
 def csv_export_named(spark: SparkSession, base_dir: str) -> DataFrame:

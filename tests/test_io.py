@@ -168,7 +168,7 @@ def _parts_read(spark, monkeypatch, job, folder):
     return parts
 
 
-@pytest.mark.parametrize("job", [io_jobs.clean_and_publish, io_jobs.csv_export_named])
+@pytest.mark.parametrize("job", [io_jobs.clean_and_publish, io_jobs.csv_export_named, io_jobs.csv_sink_single_part])
 def test_exported_files_are_read_in_parts(spark, sf_small, monkeypatch, job):
     parts = _parts_read(spark, monkeypatch, job, sf_small)
     assert parts and min(parts) > 1
