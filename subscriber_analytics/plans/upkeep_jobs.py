@@ -20,6 +20,7 @@ from ..session import new_work_dir
 from ..sources import documents, fs, tables
 from ..sources.changes import Snapshots, WeeklyTable
 from ..streaming import publish
+from ..streaming.enrich import store_dimension_table
 from .inputs import Extracts
 from .views import register_report_views
 
@@ -177,11 +178,16 @@ class ReportingCycle:
         return values.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FEED if f.name != "value"], "value")
 
     def store(self, week: int) -> None:
-        """Publish a week and append what its messages say to the master table."""
+        """Publish a week and append what its messages say to the master table.
+
+        The decoded facts are stored first, since the join reads them several times.
+        """
         if week not in self.published.weeks():
             publish.publish_week(self.revenue, week, publish.TopicSink("text", f"{self.root}/messages"), self.published)
         if self.master.notes.get("week", week - 1) < week:
-            self.master.change(enrich_facts(feed_decode(self._messages(week)), self.dims), replaced=[week], notes={"week": week})
+            facts = f"{self.root}/facts/{week:06d}"
+            tables.store_table(feed_decode(self._messages(week)).select(*schemas.REVENUE.names), facts)
+            self.master.change(enrich_facts(tables.read_stored(self.spark, facts, schemas.REVENUE), self.dims), replaced=[week], notes={"week": week})
 
     def report(self, week: int) -> None:
         """Refresh the report views, so that they show the week, and log the run."""
@@ -208,6 +214,6 @@ def weekly_reporting_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the weekly cycle from revenue extract to reports for every week, and return its log."""
     x, root = Extracts(spark, base_dir), new_work_dir(spark, "cycle")
     tables.store_table(x.revenue, f"{root}/revenue", partition_by=["week_number"])
-    tables.store_table(subscriber_dimensions(x.crm_clean, x.device_clean), f"{root}/dimensions")
+    dims = store_dimension_table(subscriber_dimensions(x.crm_clean, x.device_clean), f"{root}/dimensions", "cycle_dimensions_" + root.rsplit("-", 1)[-1])
     revenue = tables.read_stored(spark, f"{root}/revenue", schemas.REVENUE)
-    return ReportingCycle(spark, root, revenue, spark.read.parquet(f"{root}/dimensions")).run()
+    return ReportingCycle(spark, root, revenue, spark.table(dims)).run()

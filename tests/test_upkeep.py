@@ -105,6 +105,15 @@ def test_cycle_resumes(spark, stored, tmp_path, monkeypatch, owner, name, call):
     assert log[0].closed_revenue is None and log[2].closed_revenue == kept.where("brand_name <> 'NA'").agg(F.sum("revenue_usd")).first()[0]
 
 
+def test_cycle_decodes_messages_once(spark, stored, tmp_path, monkeypatch):
+    """The join reads its facts several times, so they come from a table and not from the messages."""
+    x, dims, _ = stored
+    read, enrich = [], upkeep_jobs.enrich_facts
+    monkeypatch.setattr(upkeep_jobs, "enrich_facts", lambda facts, *args: read.extend(facts.inputFiles()) or enrich(facts, *args))
+    upkeep_jobs.ReportingCycle(spark, str(tmp_path), x.revenue, dims).store(33)
+    assert read and all(name.endswith(".parquet") for name in read)
+
+
 def test_churn_scores(spark, sf_mid):
     x = Extracts(spark, sf_mid)
     scores = subscriber_jobs.churn_scores(spark, sf_mid).collect()
