@@ -15,6 +15,7 @@ from ..operators.feed import feed_decode
 from ..operators.filters import closed_weeks
 from ..operators.history import HISTORY, next_history
 from ..operators.master import enrich_facts, subscriber_dimensions
+from ..operators.membership import likely_members
 from ..operators.skew import left_join_unique
 from ..session import new_work_dir
 from ..sources import documents, fs, tables
@@ -112,13 +113,14 @@ class Erasure:
             msisdns.select("msisdn").where("msisdn is not null").distinct().write.mode("overwrite").parquet(f"{self.work}/requests")
             self._mark("requests")
 
-    def _flagged(self, rows: DataFrame) -> DataFrame:
-        requests = self.spark.read.schema("msisdn string").parquet(f"{self.work}/requests")
-        flagged = left_join_unique(rows, requests.withColumn("erased", F.lit(True)), "msisdn")
-        return flagged.withColumn("erased", F.coalesce("erased", F.lit(False)))
+    def _requests(self) -> DataFrame:
+        return self.spark.read.schema("msisdn string").parquet(f"{self.work}/requests")
 
     def _counts(self, name: str, rows: DataFrame) -> None:
-        counts = self._flagged(rows.select("msisdn")).agg(F.count("*").alias("rows"), F.count_if("erased").alias("held"))
+        """Save the number of rows, and of those that name a subscriber to erase."""
+        likely, _ = likely_members(rows.select("msisdn"), self._requests(), "msisdn")
+        held = likely.groupBy("msisdn").agg(F.count("*").alias("held")).join(self._requests(), "msisdn")
+        counts = rows.agg(F.count("*").alias("rows")).crossJoin(held.agg(F.coalesce(F.sum("held"), F.lit(0)).alias("held")))
         counts.write.mode("overwrite").parquet(f"{self.work}/{name}")
 
     def run(self, stored: dict[str, str]) -> DataFrame:
@@ -131,10 +133,10 @@ class Erasure:
             read = lambda folder: tables.read_stored(self.spark, folder, self.TABLES[name])
             if not self._done(f"{name}-copied"):
                 self._counts(f"{name}-before", read(path))
-                tables.store_table(self._clean(name, read(path)), f"{self.work}/{name}", partition_by=partitions)
+                tables.store_table(self._clean(name, read(path), partitions), f"{self.work}/{name}", partition_by=partitions, gathered=True)
                 self._mark(f"{name}-copied")
             if not self._done(f"{name}-replaced"):
-                tables.store_table(read(f"{self.work}/{name}"), path, partition_by=partitions)
+                tables.store_table(read(f"{self.work}/{name}"), path, partition_by=partitions, gathered=True)
                 self._mark(f"{name}-replaced")
             if not self._done(f"{name}-counted"):
                 self._counts(f"{name}-after", read(path))
@@ -142,12 +144,16 @@ class Erasure:
         self.spark.createDataFrame([], "msisdn string").write.mode("overwrite").parquet(f"{self.work}/requests")
         return self._report(list(stored))
 
-    def _clean(self, name: str, table: DataFrame) -> DataFrame:
-        flagged = self._flagged(table)
+    def _clean(self, name: str, table: DataFrame, partitions: list[str] | None) -> DataFrame:
+        """``table`` without the subscribers; only rows that may be theirs are moved, the rest stays in place."""
+        likely, others = likely_members(table, self._requests(), "msisdn")
+        flagged = left_join_unique(likely, self._requests().withColumn("erased", F.lit(True)), "msisdn")
+        erased = F.coalesce("erased", F.lit(False))
         if name in self.DELETED:
-            return flagged.where(~F.col("erased")).select(table.columns)
+            return others.unionByName(flagged.where(~erased).select(table.columns))
         nobody = {c: F.lit(schemas.NO_MATCH) for c in schemas.MASTER_STRING_ATTRIBUTES} | {"msisdn": F.lit(None), "year_of_birth": F.lit(None)}
-        return flagged.select(*[F.when(F.col("erased"), nobody[c]).otherwise(F.col(c)).alias(c) if c in nobody else F.col(c) for c in table.columns])
+        cleaned = flagged.select(*[F.when(erased, nobody[c]).otherwise(F.col(c)).alias(c) if c in nobody else F.col(c) for c in table.columns])
+        return others.unionByName(cleaned.hint("rebalance", *partitions) if partitions else cleaned)
 
     def _report(self, names: list[str]) -> DataFrame:
         rows = None

@@ -114,6 +114,17 @@ def test_cycle_decodes_messages_once(spark, stored, tmp_path, monkeypatch):
     assert read and all(name.endswith(".parquet") for name in read)
 
 
+def test_erasure_moves_only_rows_that_may_be_meant(spark, tmp_path):
+    """Rows of other subscribers, and those of nobody, are told apart before the join."""
+    erasure = upkeep_jobs.Erasure(spark, str(tmp_path / "work"))
+    erasure.request(spark.createDataFrame([("gone",)], "msisdn string"))
+    rows = spark.createDataFrame([(f"k{i}", 22 + i % 3, None) for i in range(300)] + [("gone", 22, None), (None, 23, None)], schemas.REVENUE)
+    likely, others = upkeep_jobs.likely_members(rows, erasure._requests(), "msisdn")
+    assert likely.count() < 5 and others.where("msisdn is null").count() == 1 and likely.count() + others.count() == 302
+    clean = erasure._clean("revenue_raw", rows, None)
+    assert _same(clean, rows.withColumn("msisdn", F.expr("nullif(msisdn, 'gone')")))
+
+
 def test_churn_scores(spark, sf_mid):
     x = Extracts(spark, sf_mid)
     scores = subscriber_jobs.churn_scores(spark, sf_mid).collect()
